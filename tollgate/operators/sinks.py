@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from tollgate.operators.joins import new_rows
 
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none.
+
+    With ``schema``, a table that holds no file yet (such as an empty
+    partitioned table) reads as empty instead of failing schema inference.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -37,14 +43,14 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def create_if_absent(spark: SparkSession, template: DataFrame, path: str,
                      partition_by: list[str] | None = None) -> DataFrame:
     """Create an empty table with ``template``'s schema unless one exists."""
-    existing = read_table_or_none(spark, path)
+    existing = read_table_or_none(spark, path, template.schema)
     if existing is not None:
         return existing
     writer = template.limit(0).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(template.schema).parquet(path)
 
 
 def append_chunks(df: DataFrame, path: str, rows: int = 100_000) -> DataFrame:
