@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tollgate.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -15,6 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tollgate.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="tollgate-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session
