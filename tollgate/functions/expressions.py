@@ -148,9 +148,11 @@ def month_range(spark: SparkSession, start: str, end: str) -> DataFrame:
     one = spark.range(1).select(
         F.to_date(F.lit(start + "-01")).alias("a"), F.to_date(F.lit(end + "-01")).alias("b")
     )
+    # The sequence never runs backwards (Spark rejects that); a reversed range keeps nothing.
     return (
-        one.where(F.col("a") <= F.col("b"))
-        .select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month_date"))
+        one.select(F.explode(F.sequence("a", F.greatest("a", "b"), F.expr("INTERVAL 1 MONTH"))).alias("month_date"),
+                   "b")
+        .where(F.col("month_date") <= F.col("b"))
         .select(F.date_format("month_date", "yyyy-MM").alias("month"), "month_date")
     )
 
