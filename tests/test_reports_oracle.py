@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare, duck
-from tollgate.plans import marts, reports
+from tollgate.plans import marts, raw_checks, reports
 
 CASES = [
     ("fact_trips", marts.fact_trips_job, marts.FACT_TRIPS_SQL),
@@ -37,5 +37,29 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, sf001, name, job, sql):
-    compare(job(spark, sf001), duck(sf001), sql, ordered=(name == "daily_dropoff_stats"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), sql, ordered=(name == "daily_dropoff_stats"))
+
+
+RAW_CASES = [
+    ("late_rows_report", raw_checks.late_rows_report_job, raw_checks.LATE_ROWS_REPORT_SQL),
+    ("duplicate_rows_report", raw_checks.duplicate_rows_report_job, raw_checks.DUPLICATE_ROWS_REPORT_SQL),
+    ("fare_corrections", raw_checks.fare_corrections_job, raw_checks.FARE_CORRECTIONS_SQL),
+    ("refunds_report", raw_checks.refunds_report_job, raw_checks.REFUNDS_REPORT_SQL),
+    ("fare_component_check", raw_checks.fare_component_check_job, raw_checks.FARE_COMPONENT_CHECK_SQL),
+    ("implausible_trips_quarantine", raw_checks.implausible_trips_quarantine_job,
+     raw_checks.IMPLAUSIBLE_TRIPS_QUARANTINE_SQL),
+    ("heavy_hitter_routes", raw_checks.heavy_hitter_routes_job, raw_checks.HEAVY_HITTER_ROUTES_SQL),
+    ("raw_domain_checks", raw_checks.raw_domain_checks_job, raw_checks.RAW_DOMAIN_CHECKS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", RAW_CASES, ids=[c[0] for c in RAW_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_raw_check_matches_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), sql)

@@ -236,3 +236,120 @@ def duplicate_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_domain_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_domain_checks(spark, data_dir)
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the checks, used to test the plans
+
+_YELLOW_RAW = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+               "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+               "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+               "congestion_surcharge"]
+_GREEN_RAW = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "store_and_fwd_flag", "RatecodeID",
+              "PULocationID", "DOLocationID", "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax",
+              "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "payment_type",
+              "trip_type", "congestion_surcharge"]
+_MONTH = r"regexp_extract(source_file, '(\d{4}-\d{2})', 1)"
+
+_BOTH = f"""
+    SELECT 'yellow' AS service, source_file, tpep_pickup_datetime AS pickup_datetime,
+        tpep_dropoff_datetime AS dropoff_datetime, VendorID, PULocationID, DOLocationID, total_amount,
+        fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, congestion_surcharge,
+        CAST(NULL AS DOUBLE) AS ehail_fee, {_MONTH} AS file_month
+    FROM yellow_tripdata
+    UNION ALL
+    SELECT 'green', source_file, lpep_pickup_datetime, lpep_dropoff_datetime, VendorID, PULocationID,
+        DOLocationID, total_amount, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+        improvement_surcharge, congestion_surcharge, ehail_fee, {_MONTH}
+    FROM green_tripdata
+"""
+
+LATE_ROWS_REPORT_SQL = f"""
+WITH t AS (SELECT *, CAST(file_month || '-01' AS TIMESTAMP) AS s FROM ({_BOTH}))
+SELECT service, source_file, any_value(file_month) AS file_month, count(*) AS rows,
+    count(*) FILTER (WHERE pickup_datetime >= s AND pickup_datetime < s + INTERVAL 1 MONTH) AS in_month,
+    count(*) FILTER (WHERE pickup_datetime < s) AS before_month,
+    count(*) FILTER (WHERE pickup_datetime >= s + INTERVAL 1 MONTH) AS after_month,
+    min(pickup_datetime) AS min_pickup, max(pickup_datetime) AS max_pickup
+FROM t GROUP BY 1, 2
+"""
+
+
+def _duplicates_sql(service: str, table: str, columns: list[str]) -> str:
+    content = ", ".join(columns)
+    return f"""
+    SELECT '{service}' AS service, source_file, sum(n) AS rows, count(*) AS distinct_rows,
+        sum(n) - count(*) AS repeats, sum(CASE WHEN first_month < fm THEN n ELSE 0 END) AS resent_rows
+    FROM (
+        SELECT source_file, fm, n, min(fm) OVER (PARTITION BY {content}) AS first_month
+        FROM (SELECT {content}, source_file, {_MONTH} AS fm, count(*) AS n FROM {table}
+              GROUP BY ALL)
+    ) GROUP BY source_file"""
+
+
+DUPLICATE_ROWS_REPORT_SQL = (_duplicates_sql("yellow", "yellow_tripdata", _YELLOW_RAW) + "\nUNION ALL\n"
+                             + _duplicates_sql("green", "green_tripdata", _GREEN_RAW))
+
+FARE_CORRECTIONS_SQL = """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+    count(DISTINCT fare_amount) AS fare_versions, count(*) AS rows, min(fare_amount) AS min_fare,
+    max(fare_amount) AS max_fare, count(DISTINCT source_file) AS files
+FROM yellow_tripdata GROUP BY 1, 2, 3, 4, 5 HAVING count(DISTINCT fare_amount) >= 2
+"""
+
+REFUNDS_REPORT_SQL = f"""
+SELECT service, VendorID, file_month, count(*) FILTER (WHERE total_amount < 0) AS refunds,
+    sum(total_amount) FILTER (WHERE total_amount < 0) AS refunded,
+    count(*) FILTER (WHERE total_amount < 0) / count(*) AS share
+FROM ({_BOTH}) GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE total_amount < 0) > 0
+"""
+
+FARE_COMPONENT_CHECK_SQL = f"""
+SELECT service, source_file, pickup_datetime, total_amount, round(c, 2) AS components,
+    round(total_amount - c, 2) AS difference
+FROM (SELECT *, coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+          + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+          + coalesce(ehail_fee, 0) AS c
+      FROM ({_BOTH}))
+WHERE abs(total_amount - c) > 0.005
+"""
+
+IMPLAUSIBLE_TRIPS_QUARANTINE_SQL = f"""
+SELECT service, source_file, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, total_amount,
+    list_filter([
+        CASE WHEN dropoff_datetime < pickup_datetime THEN 'dropoff_before_pickup' END,
+        CASE WHEN pickup_datetime < TIMESTAMP '2019-01-01' OR pickup_datetime >= TIMESTAMP '2021-01-01'
+            THEN 'pickup_out_of_span' END,
+        CASE WHEN total_amount < 0 THEN 'negative_total' END,
+        CASE WHEN PULocationID IS NULL OR DOLocationID IS NULL
+            OR PULocationID NOT IN (SELECT locationid FROM taxi_zones)
+            OR DOLocationID NOT IN (SELECT locationid FROM taxi_zones) THEN 'unknown_zone' END
+    ], lambda x: x IS NOT NULL) AS reasons
+FROM ({_BOTH})
+WHERE dropoff_datetime < pickup_datetime OR pickup_datetime < TIMESTAMP '2019-01-01'
+    OR pickup_datetime >= TIMESTAMP '2021-01-01' OR total_amount < 0
+    OR PULocationID IS NULL OR DOLocationID IS NULL
+    OR PULocationID NOT IN (SELECT locationid FROM taxi_zones) OR DOLocationID NOT IN (SELECT locationid FROM taxi_zones)
+"""
+
+HEAVY_HITTER_ROUTES_SQL = """
+SELECT PULocationID, DOLocationID, count(*) AS est_rows FROM yellow_tripdata GROUP BY 1, 2
+HAVING count(*) >= 0.002 * (SELECT count(*) FROM yellow_tripdata)
+"""
+
+
+def _domain_sql(service: str, table: str, column: str, values: list, is_double: bool) -> str:
+    listed = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+    text = (f"CASE WHEN {column} = floor({column}) THEN CAST(CAST({column} AS BIGINT) AS VARCHAR) "
+            f"ELSE CAST({column} AS VARCHAR) END") if is_double else f"CAST({column} AS VARCHAR)"
+    return f"""
+    SELECT '{service}' AS service, '{column}' AS column_name, count(*) AS rows,
+        count(*) FILTER (WHERE {column} IS NULL) AS nulls,
+        count(*) FILTER (WHERE {column} NOT IN ({listed})) AS out_of_domain,
+        coalesce(list_sort(list_distinct(list({text}) FILTER (WHERE {column} NOT IN ({listed})))), []) AS distinct_bad
+    FROM {table}"""
+
+
+RAW_DOMAIN_CHECKS_SQL = "\nUNION ALL\n".join(
+    [_domain_sql("yellow", "yellow_tripdata", c, DOMAINS[c], False) for c in DOMAINS if c != "trip_type"]
+    + [_domain_sql("green", "green_tripdata", c, DOMAINS[c], c not in ("VendorID", "store_and_fwd_flag"))
+       for c in DOMAINS])
