@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare, duck
-from tollgate.plans import marts, raw_checks, reports
+from tollgate.plans import landing, marts, raw_checks, reports
 
 CASES = [
     ("fact_trips", marts.fact_trips_job, marts.FACT_TRIPS_SQL),
@@ -63,3 +63,20 @@ def test_raw_check_matches_sql(spark, name, job, sql, folder):
     import os
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     compare(job(spark, data), duck(data), sql)
+
+
+LANDING_CASES = [
+    ("validate_csv_files", landing.validate_csv_files_job, landing.VALIDATE_CSV_FILES_SQL),
+    ("quarantine_bad_csv_lines", landing.quarantine_bad_csv_lines_job, landing.QUARANTINE_BAD_CSV_LINES_SQL),
+    ("schema_drift_report", landing.schema_drift_report_job, landing.SCHEMA_DRIFT_REPORT_SQL),
+    ("missing_months_check", landing.missing_months_check_job, landing.MISSING_MONTHS_CHECK_SQL),
+    ("file_arrival_lag", landing.file_arrival_lag_job, landing.FILE_ARRIVAL_LAG_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LANDING_CASES, ids=[c[0] for c in LANDING_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_check_matches_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), sql)

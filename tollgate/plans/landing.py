@@ -101,9 +101,8 @@ def schema_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_months_check(spark: SparkSession, arrivals: DataFrame, start: str = "2019-01",
                          end: str = "2020-12") -> DataFrame:
     """Per service and month of the range: files landed, their arrivals, and missing or present."""
-    months = month_range(spark, start, end).select("month")
-    services = spark.createDataFrame([(s,) for s in SERVICES], "service string")
-    spine = services.crossJoin(F.broadcast(months))
+    spine = month_range(spark, start, end).select(
+        F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service"), "month")
     landed = (arrivals.select("service", file_month("file_name").alias("month"), "file_name")
               .groupBy("service", "month")
               .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("arrivals")))
@@ -134,3 +133,98 @@ def file_arrival_lag(arrivals: DataFrame) -> DataFrame:
 
 def file_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_arrival_lag(landed_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the checks, used to test the plans
+
+_SQL_SHAPES = {
+    "int": ("[+-]?[0-9]+", "INTEGER"),
+    "double": (r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", "DOUBLE"),
+    "timestamp_ntz": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "TIMESTAMP"),
+}
+
+
+def _parsed_lines_sql(service: str) -> str:
+    """Data lines of one service with count_bad and bad_column, judged against their file's header."""
+    bad_positions = []
+    for name, t in lc.DECLARED[service]:
+        if t == "string":
+            continue
+        shape, sql_type = _SQL_SHAPES[t]
+        pos = f"list_position(h.header, '{name}')"
+        text = f"nullif(CASE WHEN {pos} > 0 THEN d.fields[{pos}] END, '')"
+        bad = f"({text} IS NOT NULL AND NOT (regexp_full_match({text}, '{shape}') AND TRY_CAST({text} AS {sql_type}) IS NOT NULL))"
+        bad_positions.append(f"CASE WHEN {bad} THEN {pos} END")
+    first_bad = f"least({', '.join(bad_positions)})"
+    declared = ", ".join(f"'{n}'" for n, _ in lc.DECLARED[service])
+    return f"""
+    SELECT d.file_name, d.line_no, d.line, len(d.fields) <> len(h.header) AS count_bad,
+        h.header[{first_bad}] AS bad_column,
+        len(list_filter([{declared}], lambda c: NOT list_contains(h.header, c))) AS missing
+    FROM (SELECT file_name, line_no, line, string_split(line, ',') AS fields FROM trip_csv_lines
+          WHERE line_no > 1 AND line <> '' AND file_name LIKE '{service}\\_tripdata\\_%' ESCAPE '\\') d
+    JOIN (SELECT file_name, string_split(line, ',') AS header FROM trip_csv_lines WHERE line_no = 1) h
+      USING (file_name)"""
+
+
+QUARANTINE_BAD_CSV_LINES_SQL = "\nUNION ALL\n".join(f"""
+    SELECT file_name, line_no, line, CASE WHEN count_bad THEN 'field_count' ELSE 'bad_value' END AS reason,
+        CASE WHEN NOT count_bad THEN bad_column END AS column_name
+    FROM ({_parsed_lines_sql(s)}) WHERE count_bad OR bad_column IS NOT NULL""" for s in SERVICES)
+
+
+def _validate_sql(service: str) -> str:
+    declared = ", ".join(f"'{n}'" for n, _ in lc.DECLARED[service])
+    return f"""
+    SELECT h.file_name, '{service}' AS service, regexp_extract(h.file_name, '(\\d{{4}}-\\d{{2}})', 1) AS file_month,
+        h.header = [{declared}] AS header_in_order,
+        CAST(len(list_filter([{declared}], lambda c: NOT list_contains(h.header, c))) AS INTEGER) AS missing_columns,
+        list_filter(h.header, lambda c: NOT list_contains([{declared}], c)) AS extra_columns,
+        coalesce(p.data_lines, 0) AS data_lines, coalesce(p.bad_lines, 0) AS bad_lines,
+        CASE WHEN len(list_filter([{declared}], lambda c: NOT list_contains(h.header, c))) = 0
+            AND coalesce(p.bad_lines, 0) = 0 THEN 'ok' ELSE 'failed' END AS status
+    FROM (SELECT file_name, string_split(line, ',') AS header FROM trip_csv_lines
+          WHERE line_no = 1 AND file_name LIKE '{service}\\_tripdata\\_%' ESCAPE '\\') h
+    LEFT JOIN (SELECT file_name, count(*) AS data_lines,
+                   count(*) FILTER (WHERE count_bad OR bad_column IS NOT NULL) AS bad_lines
+               FROM ({_parsed_lines_sql(service)}) GROUP BY 1) p USING (file_name)"""
+
+
+VALIDATE_CSV_FILES_SQL = "\nUNION ALL\n".join(_validate_sql(s) for s in SERVICES)
+
+
+def _drift_sql(service: str) -> str:
+    declared = ", ".join(f"'{n}'" for n, _ in lc.DECLARED[service])
+    d = f"[{declared}]"
+    return f"""
+    SELECT service, header, count(*) AS files, min(m) AS first_month, max(m) AS last_month,
+        any_value(names) = {d} AS matches_declared,
+        list_filter({d}, lambda c: NOT list_contains(any_value(names), c)) AS missing_columns,
+        list_filter(any_value(names), lambda c: NOT list_contains({d}, c)) AS extra_columns,
+        len(list_filter({d}, lambda c: NOT list_contains(any_value(names), c))) = 0
+            AND list_filter(any_value(names), lambda c: list_contains({d}, c)) <> {d} AS reordered
+    FROM (SELECT '{service}' AS service, line AS header, string_split(line, ',') AS names,
+              regexp_extract(file_name, '(\\d{{4}}-\\d{{2}})', 1) AS m
+          FROM trip_csv_lines WHERE line_no = 1 AND file_name LIKE '{service}\\_tripdata\\_%' ESCAPE '\\')
+    GROUP BY service, header"""
+
+
+SCHEMA_DRIFT_REPORT_SQL = "\nUNION ALL\n".join(_drift_sql(s) for s in SERVICES)
+
+MISSING_MONTHS_CHECK_SQL = r"""
+SELECT s.service, strftime(m.d, '%Y-%m') AS month, count(DISTINCT l.file_name) AS files, count(l.file_name) AS arrivals,
+    CASE WHEN count(l.file_name) = 0 THEN 'missing' ELSE 'present' END AS status
+FROM (VALUES ('yellow'), ('green')) s(service)
+CROSS JOIN (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2020-12-01', INTERVAL 1 MONTH)) AS d) m
+LEFT JOIN landed_files l ON l.service = s.service
+    AND regexp_extract(l.file_name, '(\d{4}-\d{2})', 1) = strftime(m.d, '%Y-%m')
+GROUP BY 1, 2
+"""
+
+FILE_ARRIVAL_LAG_SQL = r"""
+SELECT file_name, any_value(service) AS service, regexp_extract(file_name, '(\d{4}-\d{2})', 1) AS file_month,
+    min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at, count(*) AS arrivals,
+    CAST(datediff('day', CAST(regexp_extract(file_name, '(\d{4}-\d{2})', 1) || '-01' AS DATE) + INTERVAL 1 MONTH,
+                  CAST(min(landed_at) AS DATE)) AS INTEGER) AS lag_days
+FROM landed_files GROUP BY file_name
+"""
