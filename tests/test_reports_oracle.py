@@ -3,7 +3,8 @@
 import pytest
 
 from oracle import compare, duck
-from tollgate.plans import landing, marts, raw_checks, reports
+from tollgate.plans import landing, loads, marts, raw_checks, reports
+from tollgate.streaming import incremental
 
 CASES = [
     ("fact_trips", marts.fact_trips_job, marts.FACT_TRIPS_SQL),
@@ -80,3 +81,34 @@ def test_landing_check_matches_sql(spark, name, job, sql, folder):
     import os
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     compare(job(spark, data), duck(data), sql)
+
+
+LOAD_CASES = [
+    ("load_month", loads.load_month_job, loads.LOAD_MONTH_SQL),
+    ("load_month_partitioned", loads.load_month_partitioned_job, loads.LOAD_MONTH_PARTITIONED_SQL),
+    ("backfill_months", loads.backfill_months_job, loads.BACKFILL_MONTHS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LOAD_CASES, ids=[c[0] for c in LOAD_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_matches_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = job(spark, data)
+    compare(df.select(*[c for c in df.columns]), duck(data), sql)
+
+
+CATCH_UP_CASES = [
+    ("catch_up_landed_files", incremental.catch_up_landed_files_job, loads.CATCH_UP_LANDED_FILES_SQL),
+    ("load_reconciliation", incremental.load_reconciliation_job, loads.LOAD_RECONCILIATION_SQL),
+    ("fact_trips_incremental", incremental.fact_trips_incremental_job, marts.FACT_TRIPS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CATCH_UP_CASES, ids=[c[0] for c in CATCH_UP_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_matches_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), sql)

@@ -374,3 +374,147 @@ def build_raw_tables(spark: SparkSession, lines: DataFrame, folder: str,
 
 def build_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_raw_tables(spark, csv_lines(spark, data_dir), run_folder(spark, "raw"))
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the loads, used to test the plans
+
+_SQL_TYPES = {
+    "int": ("[+-]?[0-9]+", "INTEGER"), "bigint": ("[+-]?[0-9]+", "BIGINT"),
+    "double": (r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", "DOUBLE"),
+    lc.WIDE_DECIMAL: (r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", "DECIMAL(38,9)"),
+    "timestamp_ntz": ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "TIMESTAMP"),
+}
+
+
+def _typed_sql(service: str, month_like: str, by_header: bool) -> str:
+    """Typed rows of the good files matching ``month_like``, with file_name and file month."""
+    columns = lc.DECLARED[service] if by_header else lc.positional_columns(service)
+    texts, bads, values = [], [], []
+    for i, (name, t) in enumerate(columns, start=1):
+        pos = f"list_position(h.header, '{name}')" if by_header else str(i)
+        texts.append(f"nullif(CASE WHEN {pos} > 0 THEN d.fields[{pos}] END, '') AS \"t_{name}\"")
+        if t == "string":
+            values.append(f"\"t_{name}\" AS {name}")
+            continue
+        shape, sql_type = _SQL_TYPES[t]
+        ok = f"regexp_full_match(\"t_{name}\", '{shape}')"
+        bads.append(f"(\"t_{name}\" IS NOT NULL AND NOT ({ok} AND TRY_CAST(\"t_{name}\" AS {sql_type}) IS NOT NULL))")
+        values.append(f"CASE WHEN {ok} THEN TRY_CAST(\"t_{name}\" AS {sql_type}) END AS {name}")
+    declared = ", ".join(f"'{n}'" for n, _ in columns)
+    count_bad = "len(d.fields) <> len(h.header)" if by_header else "false"
+    missing = (f"len(list_filter([{declared}], lambda c: NOT list_contains(h.header, c)))" if by_header else "0")
+    return f"""(
+    WITH h AS (SELECT file_name, string_split(line, ',') AS header FROM trip_csv_lines
+               WHERE line_no = 1 AND file_name LIKE '{month_like}' ESCAPE '\\'),
+    d AS (SELECT file_name, line_no, string_split(line, ',') AS fields FROM trip_csv_lines
+          WHERE line_no > 1 AND line <> '' AND file_name LIKE '{month_like}' ESCAPE '\\'),
+    p AS (SELECT d.file_name, {count_bad} AS count_bad, {missing} AS missing, {", ".join(texts)}
+          FROM d JOIN h USING (file_name)),
+    q AS (SELECT *, count_bad OR {" OR ".join(bads)} AS line_bad FROM p),
+    good AS (SELECT file_name FROM q GROUP BY 1 HAVING NOT bool_or(line_bad) AND max(missing) = 0)
+    SELECT file_name, regexp_extract(file_name, '(\\d{{4}}-\\d{{2}})', 1) AS file_month, {", ".join(values)}
+    FROM q WHERE file_name IN (SELECT file_name FROM good))"""
+
+
+def _pattern(service: str, month: str) -> str:
+    return f"{service}\\_tripdata\\_{month}%"
+
+
+def load_month_sql(service: str = "yellow", month: str = "2019-03") -> str:
+    pickup, dropoff = lc.pickup_column(service), lc.dropoff_column(service)
+    names = ", ".join(n for n, _ in lc.DECLARED[service])
+    key = (f"md5(concat(coalesce(VendorID, ''), coalesce(strftime({pickup}, '%Y-%m-%d %H:%M:%S'), ''), "
+           f"coalesce(strftime({dropoff}, '%Y-%m-%d %H:%M:%S'), ''), coalesce(PULocationID, ''), "
+           f"coalesce(DOLocationID, ''), coalesce(CAST(fare_amount AS VARCHAR), ''), "
+           f"coalesce(CAST(trip_distance AS VARCHAR), '')))")
+    prev = shift_month(month, -1)
+
+    def rows(m):
+        return (f"SELECT {key} AS unique_row_id, regexp_replace(file_name, '\\.gz$', '') AS filename, {names} "
+                f"FROM {_typed_sql(service, _pattern(service, m), True)}")
+    return f"""
+WITH a AS ({rows(prev)}), b AS ({rows(month)})
+SELECT * FROM a UNION ALL SELECT * FROM b WHERE unique_row_id NOT IN (SELECT unique_row_id FROM a)
+"""
+
+
+def _positional_rows_sql(service: str, month_like: str) -> str:
+    pickup, dropoff = lc.pickup_column(service), lc.dropoff_column(service)
+    names = ", ".join(n for n, _ in lc.positional_columns(service))
+    key = (f"unhex(md5(concat(coalesce(VendorID, ''), coalesce(strftime({pickup}, '%Y-%m-%d %H:%M:%S'), ''), "
+           f"coalesce(strftime({dropoff}, '%Y-%m-%d %H:%M:%S'), ''), coalesce(PULocationID, ''), "
+           f"coalesce(DOLocationID, ''))))")
+    return (f"SELECT {key} AS unique_row_id, regexp_replace(file_name, '\\.gz$', '') AS filename, {names}, "
+            f"CAST({pickup} AS DATE) AS pickup_date, file_month FROM {_typed_sql(service, month_like, False)}")
+
+
+def load_month_partitioned_sql(service: str = "yellow", month: str = "2019-03") -> str:
+    prev = shift_month(month, -1)
+    return f"""
+WITH a AS ({_positional_rows_sql(service, _pattern(service, prev))}),
+b AS ({_positional_rows_sql(service, _pattern(service, month))})
+SELECT * EXCLUDE (file_month) FROM a
+UNION ALL SELECT * EXCLUDE (file_month) FROM b WHERE unique_row_id NOT IN (SELECT unique_row_id FROM a)
+"""
+
+
+def backfill_sql(service: str = "yellow", start: str = "2019-01", end: str = "2019-12") -> str:
+    return f"""
+WITH r AS ({_positional_rows_sql(service, _pattern(service, ''))})
+SELECT * EXCLUDE (file_month, first_month) FROM (
+    SELECT *, min(file_month) OVER (PARTITION BY unique_row_id) AS first_month FROM r
+    WHERE file_month BETWEEN '{start}' AND '{end}')
+WHERE file_month = first_month
+"""
+
+
+LOAD_MONTH_SQL = load_month_sql()
+LOAD_MONTH_PARTITIONED_SQL = load_month_partitioned_sql()
+BACKFILL_MONTHS_SQL = backfill_sql()
+
+
+def _by_name_rows_sql(service: str) -> str:
+    pickup, dropoff = lc.pickup_column(service), lc.dropoff_column(service)
+    names = ", ".join(n for n, _ in lc.DECLARED[service])
+    key = (f"md5(concat(coalesce(VendorID, ''), coalesce(strftime({pickup}, '%Y-%m-%d %H:%M:%S'), ''), "
+           f"coalesce(strftime({dropoff}, '%Y-%m-%d %H:%M:%S'), ''), coalesce(PULocationID, ''), "
+           f"coalesce(DOLocationID, ''), coalesce(CAST(fare_amount AS VARCHAR), ''), "
+           f"coalesce(CAST(trip_distance AS VARCHAR), '')))")
+    return (f"SELECT {key} AS unique_row_id, regexp_replace(file_name, '\\.gz$', '') AS filename, {names}, "
+            f"file_name FROM {_typed_sql(service, _pattern(service, ''), True)}")
+
+
+def catch_up_sql(service: str = "yellow") -> str:
+    """Rows that loading each landed file once, in first-arrival order, leaves in the target."""
+    names = ", ".join(n for n, _ in lc.DECLARED[service])
+    return f"""
+WITH f AS (SELECT file_name, row_number() OVER (ORDER BY min(landed_at), min(arrival_id)) AS ord
+           FROM landed_files WHERE service = '{service}' GROUP BY file_name),
+r AS (SELECT r.*, f.ord FROM ({_by_name_rows_sql(service)}) r JOIN f USING (file_name))
+SELECT unique_row_id, filename, {names} FROM (
+    SELECT *, min(ord) OVER (PARTITION BY unique_row_id) AS first_ord FROM r)
+WHERE ord = first_ord
+"""
+
+
+def load_reconciliation_sql(service: str = "yellow") -> str:
+    return f"""
+WITH f AS (SELECT file_name, min(landed_at) AS first_landed_at,
+               row_number() OVER (ORDER BY min(landed_at), min(arrival_id)) AS ord
+           FROM landed_files WHERE service = '{service}' GROUP BY file_name),
+r AS (SELECT r.file_name, r.unique_row_id, f.ord FROM ({_by_name_rows_sql(service)}) r JOIN f USING (file_name)),
+k AS (SELECT file_name, count(*) FILTER (WHERE ord = first_ord) AS rows_added,
+          count(*) FILTER (WHERE ord > first_ord) AS rows_known
+      FROM (SELECT *, min(ord) OVER (PARTITION BY unique_row_id) AS first_ord FROM r) GROUP BY file_name),
+n AS (SELECT file_name, count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines
+      FROM trip_csv_lines GROUP BY file_name)
+SELECT f.file_name, f.first_landed_at, coalesce(n.data_lines, 0) AS data_lines,
+    CASE WHEN f.file_name IN (SELECT DISTINCT file_name FROM r) OR coalesce(n.data_lines, 0) = 0
+        THEN 'loaded' ELSE 'failed' END AS status,
+    coalesce(k.rows_added, 0) AS rows_added, coalesce(k.rows_known, 0) AS rows_known
+FROM f LEFT JOIN n USING (file_name) LEFT JOIN k USING (file_name)
+"""
+
+
+CATCH_UP_LANDED_FILES_SQL = catch_up_sql()
+LOAD_RECONCILIATION_SQL = load_reconciliation_sql()
