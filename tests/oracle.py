@@ -51,19 +51,19 @@ def _sort_key(row):
     return exact + rough
 
 
-def _close(a, b) -> bool:
+def _close(a, b, abs_tol: float = 1e-9) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, abs_tol) for x, y in zip(a, b))
     return a == b
 
 
-def compare(df, con, sql: str, ordered: bool = False) -> None:
+def compare(df, con, sql: str, ordered: bool = False, abs_tol: float = 1e-9) -> None:
     got = rows_of(df)
     want = [tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()]
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     if not ordered:
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
-    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, abs_tol)]
     assert not bad, f"{len(bad)} rows differ, first {bad[:2]}"

@@ -4,7 +4,9 @@ import pytest
 
 from oracle import compare, duck
 from tollgate.plans import landing, loads, marts, raw_checks, reports
+from tollgate.plans import products
 from tollgate.streaming import incremental
+from tollgate.streaming import jobs as streaming
 
 CASES = [
     ("fact_trips", marts.fact_trips_job, marts.FACT_TRIPS_SQL),
@@ -112,3 +114,32 @@ def test_incremental_matches_sql(spark, name, job, sql, folder):
     import os
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     compare(job(spark, data), duck(data), sql)
+
+
+STREAM_CASES = [
+    ("streaming_daily_dropoff_stats", streaming.streaming_daily_dropoff_stats_job, reports.DAILY_DROPOFF_STATS_SQL),
+    ("streaming_zone_revenue", streaming.streaming_zone_revenue_job, streaming.STREAMING_ZONE_REVENUE_SQL),
+    ("streaming_quality_counts", streaming.streaming_quality_counts_job, streaming.STREAMING_QUALITY_COUNTS_SQL),
+    ("streaming_file_arrival_monitor", streaming.streaming_file_arrival_monitor_job,
+     streaming.STREAMING_FILE_ARRIVAL_MONITOR_SQL),
+    ("streaming_late_file_alerts", streaming.streaming_late_file_alerts_job, streaming.STREAMING_LATE_FILE_ALERTS_SQL),
+    ("streaming_quarantine_bad_lines", streaming.streaming_quarantine_bad_lines_job,
+     landing.QUARANTINE_BAD_CSV_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_matches_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", [products.product_prices_job, streaming.streaming_product_prices_job],
+                         ids=["batch", "stream"])
+def test_product_prices_match_sql_up_to_half_cents(spark, job, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), products.PRODUCT_PRICES_SQL, abs_tol=0.0100001)
