@@ -143,3 +143,23 @@ def test_product_prices_match_sql_up_to_half_cents(spark, job, folder):
     import os
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     compare(job(spark, data), duck(data), products.PRODUCT_PRICES_SQL, abs_tol=0.0100001)
+
+
+MORE_CASES = [
+    ("failed_responses_report", products.failed_responses_report_job, products.FAILED_RESPONSES_REPORT_SQL),
+    ("product_brand_stats", products.product_brand_stats_job, products.PRODUCT_BRAND_STATS_SQL),
+    ("product_catalog_upsert", products.product_catalog_upsert_job, products.PRODUCT_CATALOG_UPSERT_SQL),
+    ("notebook_load_yellow", loads.notebook_load_yellow_job, loads.NOTEBOOK_LOAD_YELLOW_SQL),
+    ("ingest_trips_and_zones", loads.ingest_trips_and_zones_job, loads.INGEST_TRIPS_AND_ZONES_SQL),
+    ("build_star", marts.build_star_job, marts.BUILD_STAR_SQL),
+    ("fact_trips_dev_window", marts.fact_trips_dev_window_job, marts.FACT_TRIPS_DEV_WINDOW_SQL),
+    ("fact_trips_positional", marts.fact_trips_positional_job, marts.FACT_TRIPS_POSITIONAL_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_jobs_match_sql(spark, name, job, sql, folder):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    compare(job(spark, data), duck(data), sql)

@@ -386,9 +386,10 @@ _SQL_TYPES = {
 }
 
 
-def _typed_sql(service: str, month_like: str, by_header: bool) -> str:
+def _typed_sql(service: str, month_like: str, by_header: bool, columns=None) -> str:
     """Typed rows of the good files matching ``month_like``, with file_name and file month."""
-    columns = lc.DECLARED[service] if by_header else lc.positional_columns(service)
+    if columns is None:
+        columns = lc.DECLARED[service] if by_header else lc.positional_columns(service)
     texts, bads, values = [], [], []
     for i, (name, t) in enumerate(columns, start=1):
         pos = f"list_position(h.header, '{name}')" if by_header else str(i)
@@ -518,3 +519,13 @@ FROM f LEFT JOIN n USING (file_name) LEFT JOIN k USING (file_name)
 
 CATCH_UP_LANDED_FILES_SQL = catch_up_sql()
 LOAD_RECONCILIATION_SQL = load_reconciliation_sql()
+
+
+NOTEBOOK_LOAD_YELLOW_SQL = (
+    f"SELECT {', '.join(n for n, _ in notebook_columns())} "
+    f"FROM {_typed_sql('yellow', _pattern('yellow', '2020-01'), True, notebook_columns())}")
+
+INGEST_TRIPS_AND_ZONES_SQL = """
+SELECT 'green_taxi' AS table_name, count(*) AS row_count FROM green_tripdata
+UNION ALL SELECT 'zones', count(*) FROM taxi_zones
+"""

@@ -207,3 +207,45 @@ SELECT
     mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type
 FROM dedup
 """
+
+
+# The fourteen data tests over the star schema in DuckDB SQL, used to check the Spark plan.
+BUILD_STAR_SQL = "WITH fact AS (" + FACT_TRIPS_SQL + """),
+dim_zones AS (SELECT CAST(locationid AS INTEGER) AS location_id FROM taxi_zones),
+dim_vendors AS (SELECT DISTINCT vendor_id FROM fact)
+SELECT 'dim_zones' AS model, 'location_id' AS column_name, 'unique' AS test,
+    (SELECT count(*) FROM (SELECT location_id FROM dim_zones WHERE location_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'dim_zones', 'location_id', 'not_null', (SELECT count(*) FROM dim_zones WHERE location_id IS NULL)
+UNION ALL SELECT 'dim_vendors', 'vendor_id', 'unique', (SELECT count(*) FROM (SELECT vendor_id FROM dim_vendors
+    WHERE vendor_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'dim_vendors', 'vendor_id', 'not_null', (SELECT count(*) FROM dim_vendors WHERE vendor_id IS NULL)
+UNION ALL SELECT 'fact_trips', 'trip_id', 'unique', (SELECT count(*) FROM (SELECT trip_id FROM fact
+    WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'fact_trips', 'trip_id', 'not_null', (SELECT count(*) FROM fact WHERE trip_id IS NULL)
+UNION ALL SELECT 'fact_trips', 'service_type', 'accepted_values', (SELECT count(DISTINCT service_type) FROM fact
+    WHERE service_type NOT IN ('green', 'yellow'))
+UNION ALL SELECT 'fact_trips', 'service_type', 'not_null', (SELECT count(*) FROM fact WHERE service_type IS NULL)
+UNION ALL SELECT 'fact_trips', 'vendor_id', 'not_null', (SELECT count(*) FROM fact WHERE vendor_id IS NULL)
+UNION ALL SELECT 'fact_trips', 'pickup_location_id', 'relationships', (SELECT count(*) FROM fact
+    WHERE pickup_location_id IS NOT NULL AND pickup_location_id NOT IN (SELECT location_id FROM dim_zones))
+UNION ALL SELECT 'fact_trips', 'dropoff_location_id', 'relationships', (SELECT count(*) FROM fact
+    WHERE dropoff_location_id IS NOT NULL AND dropoff_location_id NOT IN (SELECT location_id FROM dim_zones))
+UNION ALL SELECT 'fact_trips', 'pickup_datetime', 'not_null', (SELECT count(*) FROM fact WHERE pickup_datetime IS NULL)
+UNION ALL SELECT 'fact_trips', 'total_amount', 'not_null', (SELECT count(*) FROM fact WHERE total_amount IS NULL)
+UNION ALL SELECT 'fact_trips', 'payment_type', 'accepted_values', (SELECT count(DISTINCT payment_type) FROM fact
+    WHERE payment_type NOT IN (1, 2, 3, 4, 5))
+"""
+
+# The development build: staged rows restricted to January 2019 pickups before deduplication.
+FACT_TRIPS_DEV_WINDOW_SQL = FACT_TRIPS_SQL.replace(
+    "FROM staged\n",
+    "FROM staged WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2019-02-01'\n")
+
+# The positional build: yellow's improvement surcharge lands in ehail_fee and its 0 e-hail fee in
+# improvement_surcharge.
+FACT_TRIPS_POSITIONAL_SQL = FACT_TRIPS_SQL.replace(
+    "CAST(tolls_amount AS DECIMAL(18,3)), CAST(0 AS DECIMAL(18,3)),\n"
+    "        CAST(improvement_surcharge AS DECIMAL(18,3)), CAST(total_amount AS DECIMAL(18,3)),",
+    "CAST(tolls_amount AS DECIMAL(18,3)), CAST(improvement_surcharge AS DECIMAL(18,3)),\n"
+    "        CAST(0 AS DECIMAL(18,3)), CAST(total_amount AS DECIMAL(18,3)),")
