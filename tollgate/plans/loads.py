@@ -94,6 +94,33 @@ def stage_by_name(lines: DataFrame, service: str) -> tuple[DataFrame, DataFrame]
     return staged, verdicts
 
 
+def staged_lines_by_name(lines: DataFrame, service: str) -> DataFrame:
+    """Every data line of the files, typed by header name and fingerprinted, with its checks.
+
+    Columns: unique_row_id, filename, the declared columns, then file_name,
+    line_bad and missing_columns, from which per-file verdicts are derived.
+    """
+    parsed = lc.parse_by_name(lines, service)
+    columns = lc.DECLARED[service]
+    typed = lc.typed(parsed, columns, keep=["file_name", "__line_bad", "__missing"])
+    return typed.select(local_fingerprint(service).alias("unique_row_id"), _drop_gz().alias("filename"),
+                        *[n for n, _ in columns], "file_name", F.col("__line_bad").alias("line_bad"),
+                        F.col("__missing").alias("missing_columns"))
+
+
+def verdicts_from_staging(lines: DataFrame, staging: DataFrame, missing_fails: bool = True) -> DataFrame:
+    """Per-file verdicts from a staging table's line checks (files with no data line are good)."""
+    per_file = staging.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"), F.count_if("line_bad").alias("bad_lines"),
+        F.max("missing_columns").alias("missing"))
+    files = lines.where(F.col("line_no") == 1).select("file_name").distinct()
+    out = files.join(per_file, "file_name", "left").fillna(0, ["data_lines", "bad_lines", "missing"])
+    ok = F.col("bad_lines") == 0
+    if missing_fails:
+        ok = ok & (F.col("missing") == 0)
+    return out.withColumn("ok", ok)
+
+
 def _report_verdicts(verdicts: DataFrame) -> tuple[list[str], list[str]]:
     rows = verdicts.select("file_name", "ok").collect()
     files = sorted(r.file_name for r in rows)
@@ -103,17 +130,25 @@ def _report_verdicts(verdicts: DataFrame) -> tuple[list[str], list[str]]:
     return files, failed
 
 
+def _good_part(staging: DataFrame, files: list[str], failed: list[str]) -> DataFrame:
+    good = [f for f in files if f not in set(failed)]
+    return staging.where(F.col("file_name").isin(good)) if good else staging.limit(0)
+
+
 def load_month(spark: SparkSession, lines: DataFrame, target: str, service: str, month: str) -> LoadResult:
     """Stage one service-month by header name and merge it into the table at ``target``.
 
-    The staging table ``<target>_staging`` is replaced with the month's rows;
-    the merge appends staged rows whose fingerprint is new and logs counts.
+    The month's lines are parsed once, into the staging table
+    ``<target>_staging`` (replaced each load) together with each line's
+    checks; file verdicts are read from it, and the merge appends the good
+    files' staged rows whose fingerprint is new, logging the counts.
     """
     month_lines = lc.files_of(lines, service, month)
-    staged, verdicts = stage_by_name(month_lines, service)
-    files, failed = _report_verdicts(verdicts)
-    staging = replace_table(staged, f"{target}_staging")
-    audit = merge_insert_only(spark, staging, target, "unique_row_id")
+    staging = replace_table(staged_lines_by_name(month_lines, service), f"{target}_staging")
+    files, failed = _report_verdicts(verdicts_from_staging(month_lines, staging))
+    columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]]
+    batch = _good_part(staging, files, failed).select(*columns)
+    audit = merge_insert_only(spark, batch, target, "unique_row_id")
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
     return LoadResult(month, files, failed, audit)
@@ -155,11 +190,25 @@ def merge_partitioned(spark: SparkSession, batch: DataFrame, target: str) -> Mer
     return merge_insert_only(spark, batch, target, "unique_row_id", ("pickup_date",), "pickup_date")
 
 
+def staged_lines_by_position(lines: DataFrame, service: str) -> DataFrame:
+    """Every data line bound by position, typed and fingerprinted, with pickup_date, file_name and line_bad."""
+    parsed = lc.parse_by_position(lines, service)
+    columns = lc.positional_columns(service)
+    typed = lc.typed(parsed, columns, keep=["file_name", "__line_bad"])
+    return typed.select(
+        partitioned_fingerprint(service).alias("unique_row_id"), _drop_gz().alias("filename"),
+        *[n for n, _ in columns], F.to_date(lc.pickup_column(service)).alias("pickup_date"),
+        "file_name", F.col("__line_bad").alias("line_bad"), F.lit(0).alias("missing_columns"))
+
+
 def load_month_partitioned(spark: SparkSession, lines: DataFrame, target: str, service: str,
                            month: str) -> LoadResult:
-    staged, verdicts = stage_by_position(lc.files_of(lines, service, month), service)
-    files, failed = _report_verdicts(verdicts)
-    audit = merge_partitioned(spark, staged.drop("__file_month"), target)
+    """Stage one service-month by position (the month's temporary table) and merge it into ``target``."""
+    month_lines = lc.files_of(lines, service, month)
+    staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
+    files, failed = _report_verdicts(verdicts_from_staging(month_lines, staging, missing_fails=False))
+    columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
+    audit = merge_partitioned(spark, _good_part(staging, files, failed).select(*columns), target)
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
     return LoadResult(month, files, failed, audit)
@@ -201,10 +250,21 @@ def plan_backfill(spark: SparkSession, lines: DataFrame, service: str, start: st
 
 def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str = "yellow",
              start: str = "2019-01", end: str = "2019-12") -> DataFrame:
-    """Load months ``start`` to ``end`` in one job; rerunning after a stop adds nothing."""
-    plan = plan_backfill(spark, lines, service, start, end)
-    verdicts = plan.verdicts.withColumn("month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-    status = (plan.months.join(verdicts, "month", "left")
+    """Load months ``start`` to ``end`` in one job; rerunning after a stop adds nothing.
+
+    The range's lines are parsed once into ``<target>_staging``; months
+    without files or with only failing files are reported from it before the
+    target is written.
+    """
+    months = month_range(spark, start, end).select("month")
+    month_lines = (lc.files_of(lines, service)
+                   .withColumn("__m", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
+                   .join(F.broadcast(months.withColumnRenamed("month", "__m")), "__m", "left_semi")
+                   .drop("__m"))
+    staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
+    verdicts = verdicts_from_staging(month_lines, staging, missing_fails=False).withColumn(
+        "month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
+    status = (months.join(verdicts, "month", "left")
               .groupBy("month").agg(F.count("file_name").alias("files"), F.count_if(F.col("ok")).alias("good"))
               .collect())
     for r in sorted(status, key=lambda r: r.month):
@@ -212,8 +272,15 @@ def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str =
             log.warning("%s %s: no file landed", service, r.month)
         elif r.good == 0:
             log.warning("%s %s: every file failed", service, r.month)
-    target_df = create_if_absent(spark, plan.rows.drop("__file_month"), target, ["pickup_date"])
-    fresh = new_rows(plan.rows.drop("__file_month"), target_df, "unique_row_id", ("pickup_date",))
+    good = verdicts.where("ok").select("file_name")
+    staged = (staging.join(F.broadcast(good), "file_name", "left_semi")
+              .withColumn("__file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1)))
+    # Earliest month holding each fingerprint; only that month's copies go in.
+    first = staged.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
+    columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
+    kept = staged.join(first, "unique_row_id").where(F.col("__file_month") == F.col("__first")).select(*columns)
+    target_df = create_if_absent(spark, kept, target, ["pickup_date"])
+    fresh = new_rows(kept, target_df, "unique_row_id", ("pickup_date",))
     write_by_day(fresh, target, "pickup_date", "append")
     return spark.read.parquet(target)
 
