@@ -108,14 +108,17 @@ def implausible_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def implausible_trips_quarantine(spark: SparkSession, trips: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
-    """Write rows breaking a rule to ``folder/quarantine`` and the rest, unchanged, to ``folder/passed``."""
-    flagged = implausible_trips(trips, zones).cache()
+    """Write rows breaking a rule to ``folder/quarantine`` and the rest, unchanged, to ``folder/passed``.
+
+    The rules are cheap expressions, so each output is its own pass over the
+    input rather than a cached copy of the whole input.
+    """
+    flagged = implausible_trips(trips, zones)
     bad = flagged.where(F.size("reasons") > 0).select(
         "service", "source_file", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID",
         "total_amount", "reasons")
     quarantine = replace_table(bad, f"{folder}/quarantine")
     replace_table(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{folder}/passed")
-    flagged.unpersist()
     return quarantine
 
 
