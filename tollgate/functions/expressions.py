@@ -123,6 +123,11 @@ def zone_label(borough: str | Column, zone: str | Column) -> Column:
     return F.concat_ws("", col_of(borough), F.lit(" / "), col_of(zone))
 
 
+def round2(c: str | Column) -> Column:
+    """Rounded to two decimal places, half away from zero."""
+    return F.round(col_of(c), 2)
+
+
 def day_start(ts: str | Column) -> Column:
     """Midnight of the timestamp's date, kept zone-free."""
     return F.to_date(col_of(ts)).cast("timestamp_ntz")
