@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators.joins import new_rows
@@ -70,10 +70,28 @@ def with_day(df: DataFrame, ts_col: str, day_col: str = "pickup_date") -> DataFr
 def write_by_day(df: DataFrame, path: str, day_col: str = "pickup_date", mode: str = "append") -> None:
     """Write partitioned by a stored date column.
 
-    Rows are clustered on the date first, so each task writes few day folders
-    instead of one file per day per task.
+    Rows are clustered on the date first (a rebalance), so each task writes few
+    day folders instead of one file per day per task. Adaptive execution splits
+    a day that holds far more rows than the others across several tasks and
+    merges small days, so a hot day does not land in one task.
     """
-    (df.repartition(day_col).write.mode(mode).partitionBy(day_col).parquet(path))
+    (df.hint("rebalance", day_col).write.mode(mode).partitionBy(day_col).parquet(path))
+
+
+def partition_filter(batch: DataFrame, column: str):
+    """A filter on ``column`` keeping only the values the batch holds (NULL included).
+
+    The values are collected first (one per partition folder, such as a day),
+    so the filter is a static partition filter on the target's scan: only the
+    folders the batch can touch are listed and read. (Dynamic partition pruning
+    does not apply to the build side of an anti-join.)
+    """
+    values = [r[0] for r in batch.select(column).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return cond
 
 
 @dataclass
@@ -88,16 +106,16 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, key: str
     """Append the batch rows whose ``key`` is not yet in the table at ``path``.
 
     Existing rows are never updated or deleted, and copies inside one batch all
-    go in. The count of added rows is observed during the write itself.
+    go in. Counts before and after come from the Parquet footers.
     """
     target = create_if_absent(spark, batch, path, [partition_by] if partition_by else None)
     before = target.count()
+    if partition_by:
+        target = target.where(partition_filter(batch, partition_by))
     fresh = new_rows(batch, target, key, extra_keys)
-    obs = Observation("merge")
-    fresh = fresh.observe(obs, F.count(F.lit(1)).alias("added"))
     if partition_by:
         write_by_day(fresh, path, partition_by, "append")
     else:
         fresh.write.mode("append").parquet(path)
-    added = int(obs.get.get("added", 0) or 0)
-    return MergeAudit(before, added, before + added)
+    after = spark.read.schema(batch.schema).parquet(path).count()
+    return MergeAudit(before, after - before, after)

@@ -104,7 +104,8 @@ def staged_lines_by_name(lines: DataFrame, service: str) -> DataFrame:
     columns = lc.DECLARED[service]
     typed = lc.typed(parsed, columns, keep=["file_name", "__line_bad", "__missing"])
     return typed.select(local_fingerprint(service).alias("unique_row_id"), _drop_gz().alias("filename"),
-                        *[n for n, _ in columns], "file_name", F.col("__line_bad").alias("line_bad"),
+                        *[n for n, _ in columns], F.to_date(lc.pickup_column(service)).alias("pickup_date"),
+                        "file_name", F.col("__line_bad").alias("line_bad"),
                         F.col("__missing").alias("missing_columns"))
 
 
@@ -142,13 +143,17 @@ def load_month(spark: SparkSession, lines: DataFrame, target: str, service: str,
     ``<target>_staging`` (replaced each load) together with each line's
     checks; file verdicts are read from it, and the merge appends the good
     files' staged rows whose fingerprint is new, logging the counts.
+
+    The target is stored partitioned by pickup date. The pickup text is part
+    of the fingerprint, so a known fingerprint can only sit in the batch's own
+    pickup days, and the merge reads only those day folders of the target.
     """
     month_lines = lc.files_of(lines, service, month)
     staging = replace_table(staged_lines_by_name(month_lines, service), f"{target}_staging")
     files, failed = _report_verdicts(verdicts_from_staging(month_lines, staging))
-    columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]]
+    columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]] + ["pickup_date"]
     batch = _good_part(staging, files, failed).select(*columns)
-    audit = merge_insert_only(spark, batch, target, "unique_row_id")
+    audit = merge_insert_only(spark, batch, target, "unique_row_id", ("pickup_date",), "pickup_date")
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
     return LoadResult(month, files, failed, audit)
@@ -160,7 +165,7 @@ def load_month_job(spark: SparkSession, data_dir: str, service: str = "yellow",
     lines = csv_lines(spark, data_dir)
     for m in (shift_month(month, -1), month):
         load_month(spark, lines, target, service, m)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop("pickup_date")
 
 
 # ---------------------------------------------------------------- partitioned load
@@ -413,7 +418,7 @@ def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service:
     rows = lc.typed(lc.good_rows(parsed, verdicts), columns, keep=["file_name"])
     rows = rows.withColumn("file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1)).drop("file_name")
     months = sorted(r.file_month for r in rows.select("file_month").distinct().collect())
-    (rows.repartition("file_month").write.mode("overwrite")
+    (rows.hint("rebalance", "file_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(out_dir))
     return months
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.operators.dedup import dedup_min
-from tollgate.operators.sinks import read_table_or_none
+from tollgate.operators.sinks import partition_filter, read_table_or_none
 from tollgate.plans.loads import stage_by_name
 from tollgate.plans.marts import FACT_COLUMNS, TRIP_KEY, TRIP_MINIMA, label_trips, staged_trips
 from tollgate.session import run_folder
@@ -54,7 +54,7 @@ def merge_fact_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
         merged = label_trips(dedup_min(both, TRIP_KEY, TRIP_MINIMA)).withColumn(DAY, F.to_date("pickup_datetime"))
         # The merge reads the day folders it replaces; materialise it first.
         merged = merged.checkpoint(eager=True)
-    (merged.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(table))
 
 
@@ -100,10 +100,15 @@ def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFram
         return
     file_lines = lines.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
     staged, verdicts = stage_by_name(file_lines, service)
-    staged = staged.join(F.broadcast(files.select(F.col("file_name").alias("__f"), "__order")),
-                         F.regexp_replace(F.col("__f"), r"\.gz$", "") == F.col("filename")).drop("__f")
+    staged = (staged.join(F.broadcast(files.select(F.col("file_name").alias("__f"), "__order")),
+                          F.regexp_replace(F.col("__f"), r"\.gz$", "") == F.col("filename")).drop("__f")
+              .withColumn("pickup_date", F.to_date(lc.pickup_column(service))))
+    staged = staged.checkpoint(eager=True)
     prior = _before(spark, target, batch_id)
     if prior is not None:
+        # A known fingerprint has the same pickup text, so only the batch's pickup days can hold it;
+        # the target is sorted by day within its files, so this filter skips most row groups.
+        prior = prior.where(partition_filter(staged, "pickup_date"))
         known_ids = prior.select("unique_row_id").distinct().withColumn("__in_target", F.lit(True))
         staged = staged.join(known_ids, "unique_row_id", "left")
     else:
@@ -112,9 +117,9 @@ def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFram
     staged = staged.join(first, "unique_row_id").withColumn(
         "__new", F.col("__in_target").isNull() & (F.col("__order") == F.col("__first_order")))
     staged = staged.checkpoint(eager=True)
-    columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]]
+    columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]] + ["pickup_date"]
     (staged.where("__new").select(*columns).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+     .sortWithinPartitions("pickup_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
     per_file = staged.groupBy("filename").agg(F.count_if("__new").alias("rows_added"),
                                               F.count_if(~F.col("__new")).alias("rows_known"))
     entries = (files.join(verdicts.select("file_name", "data_lines", "ok"), "file_name", "left")
@@ -147,7 +152,7 @@ def catch_up_landed_files(spark: SparkSession, arrivals_path: str, lines: DataFr
     run_to_end(arrivals.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
     trips = read_table_or_none(spark, target)
     book = read_table_or_none(spark, ledger)
-    return trips.drop("batch_id"), book.drop("batch_id")
+    return trips.drop("batch_id", "pickup_date"), book.drop("batch_id")
 
 
 def catch_up_landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
