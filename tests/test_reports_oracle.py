@@ -89,6 +89,7 @@ LOAD_CASES = [
     ("load_month", loads.load_month_job, loads.LOAD_MONTH_SQL),
     ("load_month_partitioned", loads.load_month_partitioned_job, loads.LOAD_MONTH_PARTITIONED_SQL),
     ("backfill_months", loads.backfill_months_job, loads.BACKFILL_MONTHS_SQL),
+    ("backfill_audit", loads.backfill_audit_job, loads.BACKFILL_AUDIT_SQL),
 ]
 
 

@@ -601,3 +601,35 @@ INGEST_TRIPS_AND_ZONES_SQL = """
 SELECT 'green_taxi' AS table_name, count(*) AS row_count FROM green_tripdata
 UNION ALL SELECT 'zones', count(*) FROM taxi_zones
 """
+
+
+def backfill_audit_sql(service: str = "yellow", start: str = "2019-01", end: str = "2019-12") -> str:
+    """Per month of the range: files, failed files, status and target counts around its load."""
+    pattern = _pattern(service, "")
+    return f"""
+WITH m AS (SELECT strftime(d, '%Y-%m') AS month
+           FROM (SELECT unnest(generate_series(DATE '{start}-01', DATE '{end}-01', INTERVAL 1 MONTH)) AS d)),
+f AS (SELECT DISTINCT file_name, regexp_extract(file_name, '(\\d{{4}}-\\d{{2}})', 1) AS month FROM trip_csv_lines
+      WHERE file_name LIKE '{pattern}' ESCAPE '\\'),
+good AS (SELECT DISTINCT file_name FROM {_typed_sql(service, pattern, False)}),
+headers_only AS (SELECT file_name FROM trip_csv_lines WHERE file_name LIKE '{pattern}' ESCAPE '\\'
+                 GROUP BY file_name HAVING count(*) FILTER (WHERE line_no > 1 AND line <> '') = 0),
+added AS (SELECT filename, count(*) AS n FROM ({backfill_sql(service, start, end)}) GROUP BY filename),
+per AS (
+    SELECT m.month, count(f.file_name) AS files,
+        count(f.file_name) FILTER (WHERE f.file_name NOT IN (SELECT file_name FROM good)
+                                     AND f.file_name NOT IN (SELECT file_name FROM headers_only)) AS failed_files,
+        coalesce(sum(a.n), 0) AS rows_added
+    FROM m LEFT JOIN f USING (month) LEFT JOIN added a ON a.filename = regexp_replace(f.file_name, '\\.gz$', '')
+    GROUP BY m.month)
+SELECT month, files, failed_files,
+    CASE WHEN files = 0 THEN 'missing' WHEN failed_files = files THEN 'failed' ELSE 'loaded' END AS status,
+    CAST(coalesce(sum(rows_added) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS BIGINT) AS rows_before,
+    CAST(rows_added AS BIGINT) AS rows_added,
+    CAST(sum(rows_added) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rows_after
+FROM per
+"""
+
+
+BACKFILL_AUDIT_SQL = backfill_audit_sql()
