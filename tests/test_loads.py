@@ -68,3 +68,20 @@ def test_backfill_keeps_first_month_copies_only(spark, tmp_path):
     audit = {r.month: (r.files, r.status, r.rows_added) for r in loads.backfill_audit(
         spark, lines, "yellow", "2019-01", "2019-03").collect()}
     assert audit == {"2019-01": (1, "loaded", 2), "2019-02": (1, "loaded", 1), "2019-03": (0, "missing", 0)}
+
+
+def test_raw_tables_align_by_name_and_skip_converted_months(spark, tmp_path):
+    lines = lines_df(spark, {
+        "yellow_tripdata_2019-01-000.csv.gz": [HEADER, line()],
+        "yellow_tripdata_2019-02-000.csv.gz": [HEADER + ",airport_fee", line() + ",1.25"],
+        "yellow_tripdata_2019-03-000.csv.gz": [HEADER, line(fare="x")],
+    })
+    folder = str(tmp_path / "raw")
+    first = loads.convert_months(spark, lines, folder + "/parquet/yellow", "yellow")
+    again = loads.convert_months(spark, lines, folder + "/parquet/yellow", "yellow")
+    assert (first, again) == (["2019-01", "2019-02"], [])
+    out = {r.file_month: (r.rows, r.columns) for r in loads.build_raw_tables(spark, lines, folder, ("yellow",)).collect()}
+    assert out == {"2019-01": (1, 19), "2019-02": (1, 19)}
+    raw = spark.read.parquet(folder + "/raw/yellow_tripdata")
+    fees = {r.file_month: r.airport_fee for r in raw.collect()}
+    assert fees == {"2019-01": None, "2019-02": 1.25}

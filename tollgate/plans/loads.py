@@ -21,6 +21,7 @@ shuffle) and a join back, instead of one job per month.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -413,14 +414,20 @@ def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service:
     parsed = parsed.withColumns(extra) if extra else parsed
     for n, _ in columns[len(lc.DECLARED[service]):]:
         parsed = parsed.withColumn("__line_bad", F.col("__line_bad") | lc.is_bad(F.col(f"__t_{n}"), "double"))
-    verdicts = lc.file_verdicts(service_lines, parsed)
-    _report_verdicts(verdicts)
-    rows = lc.typed(lc.good_rows(parsed, verdicts), columns, keep=["file_name"])
-    rows = rows.withColumn("file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1)).drop("file_name")
-    months = sorted(r.file_month for r in rows.select("file_month").distinct().collect())
+    # Parse once into staging, with each line's checks; verdicts and the conversion read it.
+    staging = replace_table(lc.typed(parsed, columns, keep=["file_name", "__line_bad", "__missing"])
+                            .withColumnsRenamed({"__line_bad": "line_bad", "__missing": "missing_columns"}),
+                            f"{out_dir}_staging")
+    files, failed = _report_verdicts(verdicts_from_staging(service_lines, staging))
+    good = [f for f in files if f not in set(failed)]
+    if not good:
+        return []
+    rows = (staging.where(F.col("file_name").isin(good))
+            .withColumn("file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
+            .drop("file_name", "line_bad", "missing_columns"))
     (rows.hint("rebalance", "file_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(out_dir))
-    return months
+    return sorted({re.search(r"(\d{4}-\d{2})", f).group(1) for f in good})
 
 
 def build_raw_tables(spark: SparkSession, lines: DataFrame, folder: str,
