@@ -115,3 +115,26 @@ def test_heavy_hitters_cover_every_heavy_route(spark, sf001):
             assert abs(got[(pu, do)] - c) <= 0.0005 * n
         if c < 0.0015 * n:
             assert (pu, do) not in got
+
+
+def test_zone_clusters_assign_every_zone_once(spark, sf001):
+    df = models.zone_demand_clusters_job(spark, sf001).toPandas()
+    fact = marts.fact_from_dir(spark, sf001)
+    zones = {r[0] for r in fact.where(F.col("pickup_location_id").isNotNull())
+             .select("pickup_location_id").distinct().collect()}
+    assert set(df.location_id) == zones and df.location_id.is_unique
+    assert set(df.cluster) <= {0, 1, 2, 3} and df.peak_hour.between(0, 23).all()
+
+
+def test_watermarked_hourly_counts_never_exceed_rows(spark, sf001):
+    from tollgate.streaming import jobs as streaming
+
+    df = streaming.streaming_hourly_pickups_watermarked_job(spark, sf001).toPandas()
+    con = duck(sf001)
+    exact = {(pu, h): n for pu, h, n in con.sql(
+        "SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime), count(*) FROM yellow_tripdata "
+        "GROUP BY 1, 2").fetchall()}
+    assert len(df) > 0
+    for r in df.itertuples():
+        assert r.window_end - r.window_start == pd.Timedelta(hours=1)
+        assert 0 < r.pickups <= exact[(r.PULocationID, r.window_start.to_pydatetime())]
