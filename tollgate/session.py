@@ -41,13 +41,20 @@ def storage_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        master = spark.sparkContext.master
+        master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder for this cluster")
         root = tempfile.mkdtemp(prefix="tollgate-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; it checkpoints to the configured folder.
+        context = None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root + "/rdd-checkpoints")
+    return root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
