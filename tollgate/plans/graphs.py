@@ -68,13 +68,20 @@ def zone_flow_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank(spark, flow_edges(fact_from_dir(spark, data_dir)))
 
 
+def trip_ends(fact: DataFrame) -> DataFrame:
+    """id: every zone at either end of some trip (a NULL end drops, the other end stays)."""
+    return (fact.select(F.col("pickup_location_id").alias("id"))
+            .union(fact.select(F.col("dropoff_location_id").alias("id")))
+            .where(F.col("id").isNotNull()).distinct())
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, min_weight: int = 20,
-                         max_iter: int = 1000, check_every: int = 4) -> DataFrame:
+                         max_iter: int = 1000, check_every: int = 4, nodes: DataFrame | None = None) -> DataFrame:
     """location_id, component_id (smallest id reachable), component_size.
 
     Two distinct zones are linked when their trips, both directions together,
     reach ``min_weight``. Labels spread by repeated minimum over neighbours
-    until none changes.
+    until none changes. ``nodes`` (column ``id``) defaults to the edges' ends.
     """
     storage_root(spark)
     pair = (edges.where(F.col("src") != F.col("dst"))
@@ -83,7 +90,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, min_weight: int
     links = pair.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
         pair.select(F.col("b").alias("u"), F.col("a").alias("v")))
     links = links.checkpoint(eager=True)
-    labels = _nodes(edges).select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    labels = (nodes if nodes is not None else _nodes(edges)).select(
+        "id", F.col("id").alias("label")).checkpoint(eager=True)
     for i in range(1, max_iter + 1):
         spread = (links.join(labels.select(F.col("id").alias("u"), "label"), "u")
                   .groupBy(F.col("v").alias("id")).agg(F.min("label").alias("nl")))
@@ -104,4 +112,5 @@ def connected_components(spark: SparkSession, edges: DataFrame, min_weight: int
 
 
 def zone_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return connected_components(spark, flow_edges(fact_from_dir(spark, data_dir)))
+    fact = fact_from_dir(spark, data_dir)
+    return connected_components(spark, flow_edges(fact), nodes=trip_ends(fact))
