@@ -56,6 +56,8 @@ RAW_CASES = [
     ("implausible_trips_quarantine", raw_checks.implausible_trips_quarantine_job,
      raw_checks.IMPLAUSIBLE_TRIPS_QUARANTINE_SQL),
     ("heavy_hitter_routes", raw_checks.heavy_hitter_routes_job, raw_checks.HEAVY_HITTER_ROUTES_SQL),
+    ("congestion_surcharge_by_month", raw_checks.congestion_surcharge_by_month_job,
+     raw_checks.CONGESTION_SURCHARGE_BY_MONTH_SQL),
     ("raw_domain_checks", raw_checks.raw_domain_checks_job, raw_checks.RAW_DOMAIN_CHECKS_SQL),
 ]
 

@@ -356,3 +356,26 @@ RAW_DOMAIN_CHECKS_SQL = "\nUNION ALL\n".join(
     [_domain_sql("yellow", "yellow_tripdata", c, DOMAINS[c], False) for c in DOMAINS if c != "trip_type"]
     + [_domain_sql("green", "green_tripdata", c, DOMAINS[c], c not in ("VendorID", "store_and_fwd_flag"))
        for c in DOMAINS])
+
+
+def congestion_surcharge_by_month(trips: DataFrame) -> DataFrame:
+    """Per service and file month: rows, rows charged a congestion surcharge, rows without one, and the total.
+
+    The surcharge starts partway through the feeds' history (earlier files leave it NULL), so this shows
+    when each service began charging it and how much it adds up to.
+    """
+    c = F.col("congestion_surcharge")
+    return (trips.groupBy("service", file_month("source_file").alias("file_month"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(c > 0).alias("charged"),
+                 F.count_if(c.isNull()).alias("missing"), F.sum(c).alias("surcharge_total")))
+
+
+def congestion_surcharge_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return congestion_surcharge_by_month(both_services(spark, data_dir, ["source_file", "congestion_surcharge"]))
+
+
+CONGESTION_SURCHARGE_BY_MONTH_SQL = f"""
+SELECT service, file_month, count(*) AS rows, count(*) FILTER (WHERE congestion_surcharge > 0) AS charged,
+    count(*) FILTER (WHERE congestion_surcharge IS NULL) AS missing, sum(congestion_surcharge) AS surcharge_total
+FROM ({_BOTH}) GROUP BY 1, 2
+"""
