@@ -65,7 +65,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
 
 
 def zone_flow_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pagerank(spark, flow_edges(fact_from_dir(spark, data_dir)))
+    return pagerank(spark, flow_edges(fact_from_dir(spark, data_dir, pack_short_strings=False)))
 
 
 def trip_ends(fact: DataFrame) -> DataFrame:
@@ -112,5 +112,5 @@ def connected_components(spark: SparkSession, edges: DataFrame, min_weight: int
 
 
 def zone_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_from_dir(spark, data_dir)
+    fact = fact_from_dir(spark, data_dir, pack_short_strings=False)
     return connected_components(spark, flow_edges(fact), nodes=trip_ends(fact))

@@ -59,15 +59,19 @@ def label_trips(deduped: DataFrame) -> DataFrame:
 
 
 def fact_trips(green_raw: DataFrame, yellow_raw: DataFrame, by_name: bool = True,
-               window: tuple[str, str] | None = None, lenient: bool = False) -> DataFrame:
+               window: tuple[str, str] | None = None, lenient: bool = False,
+               pack_short_strings: bool = True) -> DataFrame:
     """One row per distinct trip of both services, with ``trip_id`` and labels.
 
     ``by_name=False`` unions the staged feeds by position, as older builds did,
     which moves yellow's surcharge into ``ehail_fee``. ``window`` keeps pickups
-    in ``[start, end)`` before deduplication.
+    in ``[start, end)`` before deduplication. ``pack_short_strings=False``
+    skips the check that lets the string minimum run in a hash aggregation;
+    a caller that never reads ``store_and_fwd_flag`` loses nothing by it, since
+    that minimum is then pruned from the plan.
     """
     staged = staged_trips(green_raw, yellow_raw, by_name, window, lenient)
-    return label_trips(dedup_min(staged, TRIP_KEY, TRIP_MINIMA))
+    return label_trips(dedup_min(staged, TRIP_KEY, TRIP_MINIMA, pack_short_strings))
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:
@@ -115,9 +119,10 @@ def build_star(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataFrame,
 
 
 def fact_from_dir(spark: SparkSession, data_dir: str, by_name: bool = True,
-                  window: tuple[str, str] | None = None) -> DataFrame:
+                  window: tuple[str, str] | None = None, pack_short_strings: bool = True) -> DataFrame:
     """The fact table computed from a data folder's raw feeds (not written)."""
-    return fact_trips(green_trips(spark, data_dir), yellow_trips(spark, data_dir), by_name, window)
+    return fact_trips(green_trips(spark, data_dir), yellow_trips(spark, data_dir), by_name, window,
+                      pack_short_strings=pack_short_strings)
 
 
 def fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:

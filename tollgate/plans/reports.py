@@ -300,9 +300,15 @@ def stratified_trip_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
     return fact.where(bucket < F.lit(int(fraction * (1 << 30))))
 
 
+def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table for reports that aggregate it: none reads the store-and-forward flag, so its
+    minimum is pruned from the plan and the packing check is skipped."""
+    return fact_from_dir(spark, data_dir, pack_short_strings=False)
+
+
 def _fact_job(report):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(fact_from_dir(spark, data_dir))
+        return report(report_fact(spark, data_dir))
     job.__name__ = report.__name__ + "_job"
     job.__doc__ = f"{report.__name__} over the fact table built from a data folder."
     return job
@@ -310,7 +316,7 @@ def _fact_job(report):
 
 def _fact_zone_job(report):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(fact_from_dir(spark, data_dir), taxi_zones(spark, data_dir))
+        return report(report_fact(spark, data_dir), taxi_zones(spark, data_dir))
     job.__name__ = report.__name__ + "_job"
     job.__doc__ = f"{report.__name__} over the fact table and zone lookup of a data folder."
     return job
@@ -333,7 +339,9 @@ daily_zone_anomalies_job = _fact_job(daily_zone_anomalies)
 zone_rank_by_revenue_job = _fact_job(zone_rank_by_revenue)
 month_over_month_growth_job = _fact_job(month_over_month_growth)
 peak_hour_per_zone_job = _fact_job(peak_hour_per_zone)
-stratified_trip_sample_job = _fact_job(stratified_trip_sample)
+def stratified_trip_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of whole fact rows (so the flag is read and its minimum is packed)."""
+    return stratified_trip_sample(fact_from_dir(spark, data_dir))
 borough_flows_job = _fact_zone_job(borough_flows)
 monthly_revenue_per_location_job = _fact_zone_job(monthly_revenue_per_location)
 zone_revenue_share_within_borough_job = _fact_zone_job(zone_revenue_share_within_borough)
