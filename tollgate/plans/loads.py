@@ -342,7 +342,7 @@ def notebook_load(spark: SparkSession, lines: DataFrame, table: str, month: str
     month_lines = lc.files_of(lines, "yellow", month)
     headers, data = lc.split_lines(month_lines)
     columns = notebook_columns()
-    parsed = lc.by_name(data.join(headers, "file_name"), columns)
+    parsed = lc.by_name(data.join(lc.header_layout(headers, columns), "file_name"), columns)
     parsed = parsed.withColumn("__line_bad", F.col("__count_bad") | F.col("__bad_column").isNotNull())
     verdicts = lc.file_verdicts(month_lines, parsed)
     _report_verdicts(verdicts)
@@ -408,12 +408,10 @@ def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service:
     if not headers:
         return []
     columns = _header_columns(headers, service)
-    parsed = lc.parse_by_name(service_lines, service)
-    extra = {f"__t_{n}": lc.field_text(F.col("fields"), F.array_position("header", n).cast("int"))
-             for n, _ in columns[len(lc.DECLARED[service]):]}
-    parsed = parsed.withColumns(extra) if extra else parsed
-    for n, _ in columns[len(lc.DECLARED[service]):]:
-        parsed = parsed.withColumn("__line_bad", F.col("__line_bad") | lc.is_bad(F.col(f"__t_{n}"), "double"))
+    headers_df, data = lc.split_lines(service_lines)
+    layout = lc.header_layout(headers_df, columns, required=[n for n, _ in lc.DECLARED[service]])
+    parsed = lc.by_name(data.join(layout, "file_name"), columns)
+    parsed = parsed.withColumn("__line_bad", F.col("__count_bad") | F.col("__bad_column").isNotNull())
     # Parse once into staging, with each line's checks; verdicts and the conversion read it.
     staging = replace_table(lc.typed(parsed, columns, keep=["file_name", "__line_bad", "__missing"])
                             .withColumnsRenamed({"__line_bad": "line_bad", "__missing": "missing_columns"}),

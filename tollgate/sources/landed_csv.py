@@ -112,25 +112,42 @@ def field_text(fields: Column, index: Column) -> Column:
     return F.when(value != "", value)
 
 
+def header_layout(headers: DataFrame, columns: Sequence[tuple[str, str]],
+                  required: Sequence[str] | None = None) -> DataFrame:
+    """Per file: where each column sits in its header (0 if absent), the header width and the number of
+    ``required`` columns (default: all of them) it lacks. Computed once per file, not once per line."""
+    header = F.col("header")
+    names = [n for n, _ in columns]
+    needed = names if required is None else list(required)
+    return headers.select(
+        "file_name",
+        F.array(*[F.array_position(header, n).cast("int") for n in names]).alias("__positions"),
+        F.size(header).alias("__width"),
+        F.size(F.array_except(F.array(*[F.lit(n) for n in needed]), header)).alias("__missing"))
+
+
 def by_name(data_with_header: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Adds, per declared column, its raw text (``__t_<name>``) found by header name.
 
     Also adds ``__missing`` (declared names absent from the header),
     ``__count_bad`` (field count differs from the header's) and
     ``__bad_column`` (the first declared column, in header order, whose value
-    does not parse; NULL if none).
+    does not parse; NULL if none). The frame carries either the file's
+    ``header`` or its :func:`header_layout` columns.
     """
-    header = F.col("header")
+    layout = "__positions" in data_with_header.columns
     cols = {}
     bad_entries = []
-    for name, t in columns:
-        pos = F.array_position(header, name).cast("int")
+    for i, (name, t) in enumerate(columns):
+        pos = F.col("__positions")[i] if layout else F.array_position(F.col("header"), name).cast("int")
         text = field_text(F.col("fields"), pos)
         cols[f"__t_{name}"] = text
         bad_entries.append(F.when(is_bad(text, t), F.struct(pos.alias("pos"), F.lit(name).alias("name"))))
-    names = [n for n, _ in columns]
-    cols["__missing"] = F.size(F.array_except(F.array(*[F.lit(n) for n in names]), header))
-    cols["__count_bad"] = F.size("fields") != F.size(header)
+    if not layout:
+        names = [n for n, _ in columns]
+        cols["__missing"] = F.size(F.array_except(F.array(*[F.lit(n) for n in names]), F.col("header")))
+    width = F.col("__width") if layout else F.size("header")
+    cols["__count_bad"] = F.size("fields") != width
     cols["__bad_column"] = F.array_min(F.array_compact(F.array(*bad_entries)))["name"]
     return data_with_header.withColumns(cols)
 
@@ -159,7 +176,8 @@ def parse_by_name(lines: DataFrame, service: str) -> DataFrame:
     ``__count_bad``, ``__bad_column`` and ``__line_bad``.
     """
     headers, data = split_lines(lines)
-    parsed = by_name(data.join(headers, "file_name"), DECLARED[service])
+    layout = header_layout(headers, DECLARED[service])
+    parsed = by_name(data.join(layout, "file_name"), DECLARED[service])
     return parsed.withColumn("__line_bad", F.col("__count_bad") | F.col("__bad_column").isNotNull())
 
 
