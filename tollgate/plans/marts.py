@@ -20,7 +20,7 @@ from tollgate.operators.dedup import dedup_min
 from tollgate.operators.quality import Test, quality_report
 from tollgate.operators.sinks import replace_table
 from tollgate.operators.staging import STAGED_COLUMNS, stage_trips, tag_service, union_trips
-from tollgate.session import run_folder
+from tollgate.session import run_folder, warehouse
 from tollgate.sources.tables import green_trips, taxi_zones, yellow_trips
 
 # The ten columns that make two staged rows the same trip, in hashing order.
@@ -126,9 +126,8 @@ def fact_from_dir(spark: SparkSession, data_dir: str, by_name: bool = True,
 
 
 def fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table, replace its stored copy, and return the stored table."""
-    folder = run_folder(spark, "fact_trips")
-    return replace_table(fact_from_dir(spark, data_dir), f"{folder}/fact_trips")
+    """Build the fact table, fully replace the stored ``fact_trips`` table, and return the stored table."""
+    return replace_table(fact_from_dir(spark, data_dir), f"{warehouse(spark)}/fact_trips")
 
 
 def fact_trips_dev_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +139,7 @@ def fact_trips_positional_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star schema (dim_zones, dim_vendors, fact_trips) to a new folder and test it there."""
     folder = run_folder(spark, "star")
     return build_star(spark, green_trips(spark, data_dir), yellow_trips(spark, data_dir),
                       taxi_zones(spark, data_dir), folder)

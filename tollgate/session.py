@@ -60,3 +60,8 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the storage root for one run of a job."""
     return f"{storage_root(spark)}/tollgate/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def warehouse(spark: SparkSession) -> str:
+    """The folder of the named tables that jobs replace on every run (such as the fact table)."""
+    return f"{storage_root(spark)}/tollgate/warehouse"
