@@ -142,10 +142,10 @@ def test_stream_matches_sql(spark, name, job, sql, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", [products.product_prices_job, streaming.streaming_product_prices_job],
                          ids=["batch", "stream"])
-def test_product_prices_match_sql_up_to_half_cents(spark, job, folder):
+def test_product_prices_match_sql(spark, job, folder):
     import os
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    compare(job(spark, data), duck(data), products.PRODUCT_PRICES_SQL, abs_tol=0.0100001)
+    compare(job(spark, data), duck(data), products.PRODUCT_PRICES_SQL)
 
 
 MORE_CASES = [
