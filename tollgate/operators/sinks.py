@@ -110,9 +110,12 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, key: str
     """
     target = create_if_absent(spark, batch, path, [partition_by] if partition_by else None)
     before = target.count()
-    if partition_by:
-        target = target.where(partition_filter(batch, partition_by))
-    fresh = new_rows(batch, target, key, extra_keys)
+    if before == 0:
+        fresh = batch
+    else:
+        if partition_by:
+            target = target.where(partition_filter(batch, partition_by))
+        fresh = new_rows(batch, target, key, extra_keys)
     if partition_by:
         write_by_day(fresh, path, partition_by, "append")
     else:
