@@ -106,3 +106,18 @@ def test_insert_only_merge_keeps_batch_copies_once(spark, tmp_path):
     first = merge_insert_only(spark, batch, str(tmp_path / "t"), "k")
     second = merge_insert_only(spark, batch, str(tmp_path / "t"), "k")
     assert (first.rows_added, second.rows_added, second.rows_after) == (3, 0, 3)
+
+
+def test_text_codes_strict_and_lenient(spark):
+    from tollgate.operators.staging import stage_trips
+
+    rows = [(2, T0, T1, 1, 2.5, rate, "N", 10, 20, 1, 7.5, 0.5, 0.5, 1.0, 0.0, 0.3, 9.8, 2.5, "f")
+            for rate in ("3.0", "x")]
+    yellow = spark.createDataFrame(rows, YELLOW.replace("RatecodeID bigint", "RatecodeID string"))
+    lenient = [r.rate_code_id for r in stage_trips(yellow, "yellow", lenient=True).collect()]
+    assert lenient == [None, None]
+    strict = stage_trips(yellow.where("RatecodeID = '3.0'"), "yellow").first()
+    assert strict.rate_code_id == 3
+    import pytest
+    with pytest.raises(Exception):
+        stage_trips(yellow, "yellow").collect()

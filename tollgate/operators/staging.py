@@ -48,6 +48,9 @@ def _to_int(raw: DataFrame, name: str, lenient: bool) -> Column:
     if source in ("double", "float") or source.startswith("decimal"):
         # Whole numbers stored as doubles; round so 2.9999999 reads as 3.
         c = F.round(c)
+    elif source == "string" and not lenient:
+        # Text such as '3.0' is a valid code: read it as a number first, then round.
+        c = F.round(safe_cast(c, "decimal(38,9)"))
     return safe_cast(c, "int", lenient)
 
 
