@@ -85,3 +85,28 @@ def test_raw_tables_align_by_name_and_skip_converted_months(spark, tmp_path):
     raw = spark.read.parquet(folder + "/raw/yellow_tripdata")
     fees = {r.file_month: r.airport_fee for r in raw.collect()}
     assert fees == {"2019-01": None, "2019-02": 1.25}
+
+
+def test_late_row_already_loaded_is_not_added_again(spark, tmp_path):
+    late = line(pickup="2019-01-05 10:00:00")
+    lines = lines_df(spark, {
+        "yellow_tripdata_2019-01-000.csv.gz": [HEADER, late],
+        "yellow_tripdata_2019-02-000.csv.gz": [HEADER, late, line(pickup="2019-02-03 08:00:00")],
+    })
+    target = str(tmp_path / "t")
+    loads.load_month_partitioned(spark, lines, target, "yellow", "2019-01")
+    second = loads.load_month_partitioned(spark, lines, target, "yellow", "2019-02")
+    assert second.audit.rows_added == 1 and second.audit.rows_after == 2
+
+
+def test_fare_correction_is_new_under_seven_columns_and_known_under_five(spark, tmp_path):
+    lines = lines_df(spark, {
+        "yellow_tripdata_2019-01-000.csv.gz": [HEADER, line(fare="7.50")],
+        "yellow_tripdata_2019-02-000.csv.gz": [HEADER, line(fare="8.25")],
+    })
+    local, wide = str(tmp_path / "local"), str(tmp_path / "wide")
+    for month in ("2019-01", "2019-02"):
+        loads.load_month(spark, lines, local, "yellow", month)
+        loads.load_month_partitioned(spark, lines, wide, "yellow", month)
+    assert spark.read.parquet(local).count() == 2
+    assert spark.read.parquet(wide).count() == 1
