@@ -21,7 +21,7 @@ def whole_search(encoder, text):
     best = [0.0] + [float("-inf")] * len(text)
     for end in range(1, len(text) + 1):
         for start in range(max(0, end - encoder.longest), end):
-            found = encoder.scored.get(text[start:end])
+            found = encoder.endings.get(text[start:end])
             if found or start == end - 1:
                 best[end] = max(best[end], best[start] + (found[1] if found else encoder.unknown))
     return best[-1]
@@ -44,17 +44,17 @@ def test_best_split(vocabulary, monkeypatch):
     rng = random.Random(1)
     texts = ["".join(rng.choices("theandi n\n.é木", k=rng.randint(1, 120))) for _ in range(150)]
     for text in [*ODD[1:8], *texts]:
-        assert score(encoder, encoder.encode(text)) == pytest.approx(whole_search(encoder, " " + text)), text
+        assert score(encoder, encoder.encode([text])[0]) == pytest.approx(whole_search(encoder, " " + text)), text
         assert score(encoder, encoder._search(" " + text)) == pytest.approx(whole_search(encoder, " " + text)), text
 
 
 def test_paths_are_committed_on_the_way(vocabulary, monkeypatch):
     encoder = pieces.Encoder(vocabulary)
     held = []
-    commit = encoder._commit
-    monkeypatch.setattr(encoder, "_commit", lambda live, done: (commit(live, done), held.append(len(live[-1].path()))))
+    meeting = encoder._meeting
+    monkeypatch.setattr(encoder, "_meeting", lambda begins, *at: held.append(len(begins)) or meeting(begins, *at))
     encoder._search("thinganderinghationswith" * 2000)
-    assert max(held) < 4 * pieces.COMMIT_EVERY
+    assert len(held) > 100 and max(held) < 4 * pieces.COMMIT_EVERY
 
 
 def test_round_trip_and_odd_rows(spark, vocabulary):
@@ -73,4 +73,4 @@ def test_library_reads_the_ids(vocabulary):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoder = pieces.Encoder(vocabulary)
     for text in ["Then heoron eratsh therin, blees.\nNew 日本 line  two", "über öde"]:
-        assert library.decode(encoder.encode(text).tolist()) == text
+        assert library.decode(encoder.encode([text])[0].tolist()) == text

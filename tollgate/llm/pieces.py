@@ -7,8 +7,9 @@ boundary, everything before it is settled and its ids are committed, so memory d
 grow with the text.
 
 Where no piece can span a boundary (before a word's space, and around characters that
-only stand alone), all paths always meet. Texts are cut there, and the ids of
-the short stretches between are remembered.
+only stand alone), all paths always meet. Texts are cut there. The ids of
+the short stretches between are remembered, and new ones are searched together, all
+advancing by one character at a time.
 """
 
 from __future__ import annotations
@@ -28,11 +29,19 @@ from tollgate.sources.tables import read_table
 
 SPACE = "▁"  # how pieces write a space
 REMEMBERED = 1 << 18  # stretches whose ids a worker keeps
-REMEMBERED_LENGTH = 64
+REMEMBERED_LENGTH = 40
 COMMIT_EVERY = 64
+CHARS_AT_ONCE = 1 << 21  # of text whose new stretches are searched together
+FILTER_BITS = 22
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_PENALTY = 10.0
 
 
+def default_model() -> str:
+    """The path of a SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by id with their scores; ``spelling`` is what each id decodes to."""
@@ -72,86 +81,151 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tuple(pieces), tuple(byte_ids[b] for b in range(256)), tuple(spelling), rules.add_dummy_prefix)
 
 
-class _Boundary:
-    """A place between two characters with the best path to it."""
-
-    __slots__ = ("before", "ids", "score")
-
-    def __init__(self, score: float, before: _Boundary | None, ids: tuple[int, ...]) -> None:
-        self.score, self.before, self.ids = score, before, ids
-
-    def path(self) -> list[_Boundary]:
-        """The boundaries on the way here since the last commit, oldest first."""
-        found, at = [], self
-        while at is not None:
-            found.append(at)
-            at = at.before
-        return found[::-1]
-
-
 class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.scored = {text: ((i,), score) for text, i, score in vocabulary.pieces}
-        self.longest = max(map(len, self.scored), default=1)
+        texts = [text for text, _, _ in vocabulary.pieces]
+        self.longest = max(map(len, texts), default=1)
         self.unknown = min((score for _, _, score in vocabulary.pieces), default=0.0) - UNKNOWN_PENALTY
+        # Each piece with its ids and score, and each ending of a piece, so that a search knows when to look back no further.
+        self.endings: dict[str, tuple | None] = dict.fromkeys(text[k:] for text in texts for k in range(len(text)))
+        self.endings |= {text: ((i,), score) for text, i, score in vocabulary.pieces}
         self.remembered: dict[str, tuple[int, ...]] = {}
-        joined = {c for text in self.scored if len(text) > 1 for c in text} - {" "}
+        joined = {c for text in texts if len(text) > 1 for c in text} - {" "}
         inside = "".join(map(re.escape, sorted(joined)))
         words = f" +[{inside}]*|[{inside}]+|." if inside else " +|."
-        spans_words = any(re.search("[^ ] ", text) for text in self.scored)
+        spans_words = any(re.search("[^ ] ", text) for text in texts)
         self.stretches = re.compile(".+" if spans_words else words, re.DOTALL)
+        hashes = self._prefixes(texts, self.longest)[[len(t) for t in texts], np.arange(len(texts))]
+        order = np.argsort(hashes)
+        self.hashes, self.scores, self.ids = hashes[order], *[np.array([p[k] for p in vocabulary.pieces])[order] for k in (2, 1)]
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self._slot(hashes)] = True
+
+    @staticmethod
+    def _prefixes(texts: list[str], width: int) -> np.ndarray:
+        """Hashes of the first 0, 1, ... characters of each text, one row for each length."""
+        padded = "".join([t.ljust(width, "\0") for t in texts]).encode("utf-32-le", "surrogatepass")
+        codes = np.frombuffer(padded, np.uint32).reshape(-1, width).T
+        found = np.zeros((width + 1, len(texts)), np.uint64)
+        for k in range(width):
+            found[k + 1] = found[k] * _BASE + codes[k] + np.uint64(1)
+        return found
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes ^ (hashes >> np.uint64(32))) * _BASE) >> np.uint64(64 - FILTER_BITS)
+
+    def _search_together(self, texts: list[str]) -> None:
+        """Remember the ids of short texts, found as ``_search`` finds them."""
+        texts = sorted(texts, key=len, reverse=True)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        width = int(lengths[0])
+        prefixes = self._prefixes(texts, width)
+        scores = np.full((width + 1, len(texts)), -np.inf)
+        scores[0] = 0
+        steps, pieces = np.ones((width + 1, len(texts)), np.int8), np.full((width + 1, len(texts)), -1, np.int32)
+        for end in range(1, width + 1):
+            active = np.count_nonzero(lengths >= end)
+            scores[end, :active] = scores[end - 1, :active] + self.unknown
+            for step in range(1, min(end, self.longest) + 1):
+                hashes = prefixes[end, :active] - prefixes[end - step, :active] * np.uint64(pow(int(_BASE), step, 1 << 64))
+                rows = np.flatnonzero(self.filter[self._slot(hashes)])
+                piece = np.searchsorted(self.hashes, hashes[rows]).clip(max=len(self.hashes) - 1)
+                score = scores[end - step, rows] + self.scores[piece]
+                better = (self.hashes[piece] == hashes[rows]) & (score > scores[end, rows])
+                rows, piece = rows[better], piece[better]
+                scores[end, rows], steps[end, rows], pieces[end, rows] = score[better], step, self.ids[piece]
+        at, found = lengths.copy(), []
+        rows = np.arange(len(texts))
+        while len(rows):
+            found.append((rows, pieces[at[rows], rows]))
+            at[rows] -= steps[at[rows], rows]
+            rows = rows[at[rows] > 0]
+        counts = np.bincount(np.concatenate([r for r, _ in found]), minlength=len(texts))
+        ends = np.cumsum(counts)
+        flat = np.zeros(ends[-1], np.int32)
+        for k, (rows, ids) in enumerate(found):
+            flat[ends[rows] - 1 - k] = ids
+        flat, spelling = flat.tolist(), self.vocabulary.spelling
+        for text, start, end in zip(texts, (ends - counts).tolist(), ends.tolist(), strict=True):
+            ids = flat[start:end]
+            # Characters without a piece, and hashes that misled, are left to the plain search.
+            known = -1 not in ids and b"".join([spelling[i] for i in ids]) == text.encode()
+            self.remembered[text] = tuple(ids) if known else self._search(text)
 
     def _search(self, text: str) -> tuple[int, ...]:
+        """The ids of the best split; of two equal ones, the one whose last piece is shorter."""
         committed: list[int] = []
-        live = [_Boundary(0.0, None, ())]
+        # For each boundary since the last settled one: its best score, where the last piece began, and that piece's ids.
+        settled, scores, begins, pieces = 0, [0.0], [0], [()]
+        endings, longest = self.endings, self.longest
         for end in range(1, len(text) + 1):
-            best, before, ids = -np.inf, None, ()
-            for back in range(1, len(live) + 1):
-                found = self.scored.get(text[end - back:end])
-                if found is None:
-                    if back > 1:
-                        continue
-                    found = tuple(self.vocabulary.byte_ids[b] for b in text[end - 1].encode()), self.unknown
-                if live[-back].score + found[1] > best:
-                    best, before, ids = live[-back].score + found[1], live[-back], found[0]
-            live.append(_Boundary(best, before, ids))
-            if len(live) > self.longest:
-                del live[0]
+            best, begin, ids = -np.inf, 0, ()
+            for start in range(end - 1, max(settled, end - longest) - 1, -1):
+                found = endings.get(text[start:end], False)
+                if found:
+                    score = scores[start - settled] + found[1]
+                    if score > best:
+                        best, begin, ids = score, start, found[0]
+                elif start == end - 1:
+                    best, begin = scores[start - settled] + self.unknown, start
+                    ids = tuple(self.vocabulary.byte_ids[b] for b in text[start].encode())
+                if found is False:
+                    break
+            scores.append(best)
+            begins.append(begin)
+            pieces.append(ids)
             if end % COMMIT_EVERY == 0:
-                self._commit(live, committed)
-        return (*committed, *(i for b in live[-1].path() for i in b.ids))
+                shared = self._meeting(begins, settled, end)
+                committed += self._path(begins, pieces, settled, shared)
+                base, drop = scores[shared - settled], shared - settled  # scores stay small however long the text is
+                scores, begins, pieces = [s - base for s in scores[drop:]], begins[drop:], pieces[drop:]
+                settled = shared
+        return (*committed, *self._path(begins, pieces, settled, len(text)))
+
+    def _meeting(self, begins: list[int], settled: int, end: int) -> int:
+        """The last boundary on the best paths to all boundaries that a piece can still start from."""
+        live = set(range(max(settled, end - self.longest + 1), end + 1))
+        while len(live) > 1:
+            last = max(live)
+            live.remove(last)
+            live.add(begins[last - settled])
+        return live.pop()
 
     @staticmethod
-    def _commit(live: list[_Boundary], committed: list[int]) -> None:
-        """Settle the ids up to the last boundary that the best paths to all live boundaries share."""
-        shared = live[-1].path()
-        for other in live[:-1]:
-            path = other.path()
-            same = (a is b for a, b in zip(shared, path, strict=False))
-            shared = shared[:next((k for k, x in enumerate(same) if not x), min(len(shared), len(path)))]
-        if not shared:
-            return
-        for boundary in shared:
-            committed.extend(boundary.ids)
-        shared[-1].before, shared[-1].ids = None, ()
-        base = shared[-1].score  # keeps sums small however long the text is
-        for boundary in {id(b): b for top in live for b in top.path()}.values():
-            boundary.score -= base
-
-    def encode(self, text: str) -> np.ndarray:
-        ids: list[int] = []
-        known = self.remembered
-        for stretch in self.stretches.findall(" " + text if text and self.vocabulary.adds_space else text):
-            found = known.get(stretch)
-            if found is None:
-                found = self._search(stretch)
-                if len(stretch) <= REMEMBERED_LENGTH:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[stretch] = found
-            ids += found
-        return np.array(ids, np.int32)
+    def _path(begins: list[int], pieces: list[tuple], settled: int, end: int) -> list[int]:
+        """The ids on the best path from the settled boundary to ``end``."""
+        found = []
+        while end > settled:
+            found.append(pieces[end - settled])
+            end = begins[end - settled]
+        return [i for ids in reversed(found) for i in ids]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        found: list[np.ndarray] = []
+        while len(found) < len(texts):
+            cut, size = [], 0
+            for text in texts[len(found):]:
+                cut.append(self.stretches.findall(" " + text if text and self.vocabulary.adds_space else text))
+                size += len(text)
+                if size > CHARS_AT_ONCE:
+                    break
+            if len(self.remembered) > REMEMBERED:
+                self.remembered.clear()
+            new = {s for stretches in cut for s in stretches} - self.remembered.keys()
+            short = [s for s in new if len(s) <= REMEMBERED_LENGTH]
+            if short:
+                self._search_together(short)
+            long = {s: self._search(s) for s in new if len(s) > REMEMBERED_LENGTH}
+            known = self.remembered
+            for stretches in cut:
+                ids: list[int] = []
+                for s in stretches:
+                    ids += known[s] if s in known else long[s]
+                found.append(np.array(ids, np.int32))
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -169,7 +243,8 @@ def encode_pieces(text: str | Column, vocabulary: Vocabulary) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary)
         for texts in batches:
-            yield pd.Series([None if t is None else encoder.encode(t) for t in texts], dtype=object)
+            ids = encoder.encode([t or "" for t in texts])
+            yield pd.Series([None if t is None else found for t, found in zip(texts, ids, strict=True)], dtype=object)
 
     return encode(text)
 
@@ -203,5 +278,4 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "do
 
 def encoded_documents_job(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The ids of every document under the SentencePiece model file ``model`` (by default one in ``TOKENIZER_DIR``)."""
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encoded_documents(read_table(spark, data_dir, "documents"), read_vocabulary(model))
+    return encoded_documents(read_table(spark, data_dir, "documents"), read_vocabulary(model or default_model()))

@@ -197,5 +197,6 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each fixed kind, a digest of the fixed spans, and all spans of every document."""
     found = personal_data(read_table(spark, data_dir, "documents"), run_folder(spark, "personal-data"))
     fixed = F.filter("spans", lambda s: s["fixed"])
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.size(F.array_remove(F.transform("spans", lambda s: s["kind"] == F.lit(kind)), False)).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_written(fixed), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
