@@ -64,6 +64,8 @@ def test_round_trip_and_odd_rows(spark, vocabulary):
     assert len(found) == len(rows) and all(r.restored for r in found)
     assert all(r.n_tokens == len(r.ids or []) for r in found)
     assert [r.ids for r in found if r.doc_id is None] == [None]
+    decoded = pieces.decoded_documents(pieces.encoded_documents(docs, vocabulary), vocabulary).collect()
+    assert sorted(map(repr, map(tuple, decoded))) == sorted(repr(r[:2]) for r in rows)
     assert pieces.encoded_documents(docs.limit(0), vocabulary).count() == 0
 
 
@@ -73,4 +75,4 @@ def test_library_reads_the_ids(vocabulary):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoder = pieces.Encoder(vocabulary)
     for text in ["Then heoron eratsh therin, blees.\nNew 日本 line  two", "über öde"]:
-        assert library.decode(encoder.encode([text])[0].tolist()) == text
+        assert library.decode(encoder.encode([text])[0]) == text

@@ -19,11 +19,15 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tollgate.sources.tables import read_table
 
@@ -31,7 +35,7 @@ SPACE = "▁"  # how pieces write a space
 REMEMBERED = 1 << 18  # stretches whose ids a worker keeps
 REMEMBERED_LENGTH = 40
 COMMIT_EVERY = 64
-CHARS_AT_ONCE = 1 << 21  # of text whose new stretches are searched together
+CHARS_AT_ONCE = 1 << 20  # of text whose new stretches are searched together
 FILTER_BITS = 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_PENALTY = 10.0
@@ -202,78 +206,81 @@ class Encoder:
             end = begins[end - settled]
         return [i for ids in reversed(found) for i in ids]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        found: list[np.ndarray] = []
-        while len(found) < len(texts):
-            cut, size = [], 0
-            for text in texts[len(found):]:
-                cut.append(self.stretches.findall(" " + text if text and self.vocabulary.adds_space else text))
-                size += len(text)
-                if size > CHARS_AT_ONCE:
-                    break
-            if len(self.remembered) > REMEMBERED:
-                self.remembered.clear()
-            new = {s for stretches in cut for s in stretches} - self.remembered.keys()
-            short = [s for s in new if len(s) <= REMEMBERED_LENGTH]
-            if short:
-                self._search_together(short)
-            long = {s: self._search(s) for s in new if len(s) > REMEMBERED_LENGTH}
-            known = self.remembered
-            for stretches in cut:
-                ids: list[int] = []
-                for s in stretches:
-                    ids += known[s] if s in known else long[s]
-                found.append(np.array(ids, np.int32))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text; characters that the vocabulary lacks become their UTF-8 bytes' ids.
+
+        That includes the character with which pieces write a space, so that it is not read back as a space.
+        """
+        start = " " if self.vocabulary.adds_space else ""
+        cut = [self.stretches.findall(start + text if text else text) for text in texts]
+        if len(self.remembered) > REMEMBERED:
+            self.remembered.clear()
+        known = self.remembered
+        new = set().union(*cut).difference(known)
+        long = [s for s in new if len(s) > REMEMBERED_LENGTH]
+        short = new.difference(long)
+        if short:
+            self._search_together(list(short))
+        for s in long:
+            known[s] = self._search(s)
+        found = [list(chain.from_iterable(map(known.__getitem__, stretches))) for stretches in cut]
+        for s in long:
+            del known[s]
         return found
 
+    def decode(self, ids: list[int]) -> bytes:
+        """The UTF-8 bytes that ids spell; ids that spell nothing, such as control marks, are skipped."""
+        text = b"".join(map(self.vocabulary.spelling.__getitem__, ids))
+        return text.removeprefix(b" ") if self.vocabulary.adds_space else text
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def encode_pieces(text: str | Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each whole text as an array of integers; NULL stays NULL and the empty text has none.
-
-    Characters that the vocabulary lacks become their UTF-8 bytes' ids. That includes
-    the character with which pieces write a space, so that it is not read back as a space.
-    """
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(vocabulary)
-        for texts in batches:
-            ids = encoder.encode([t or "" for t in texts])
-            yield pd.Series([None if t is None else found for t, found in zip(texts, ids, strict=True)], dtype=object)
-
-    return encode(text)
-
-
-def decode_pieces(ids: str | Column, vocabulary: Vocabulary) -> Column:
-    """The text of each array of ids; ids that spell nothing, such as control marks, are skipped.
-
-    NULL stays NULL, and bytes that are no UTF-8 become replacement characters.
-    """
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spelling, start = vocabulary.spelling, b" " if vocabulary.adds_space else b""
-        for arrays in batches:
-            yield pd.Series([None if a is None else b"".join([spelling[i] for i in a.tolist()]).removeprefix(start)
-                             .decode(errors="replace") for a in arrays], dtype=object)
-
-    return decode(ids)
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``CHARS_AT_ONCE`` characters each."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+    cuts = np.flatnonzero(np.diff(size // CHARS_AT_ONCE)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(size)], strict=True):
+        yield batch.slice(start, stop - start)
 
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, ids, n_tokens and restored: each document's ids, and whether they decode to exactly its text.
 
-    Every row gives a row, repeated ones too. A NULL text has NULL ids and no tokens and counts as restored.
+    Every row gives a row, repeated ones too. The empty text has no ids; a NULL text has NULL ids, no tokens, and
+    counts as restored.
     """
-    encoded = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                          encode_pieces(text_col, vocabulary).alias("ids"))
-    return encoded.select(F.col("id").alias(id_col), "ids",
-                          F.coalesce(F.size("ids").cast("long"), F.lit(0)).alias("n_tokens"),
-                          decode_pieces("ids", vocabulary).eqNullSafe(F.col("text")).alias("restored"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([source.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("n_tokens", T.LongType()), T.StructField("restored", T.BooleanType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary)
+        for batch in batches:
+            for part in _groups(batch):
+                texts = part.column("text").to_pylist()
+                ids = encoder.encode([t or "" for t in texts])
+                restored = [encoder.decode(i) == (t or "").encode() for i, t in zip(ids, texts, strict=True)]
+                counts = np.fromiter(map(len, ids), np.int64, len(ids))
+                values = np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())
+                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), values, mask=part.column("text").is_null())
+                yield pa.RecordBatch.from_arrays([part.column("id"), lists, pa.array(counts), pa.array(restored, pa.bool_())],
+                                                 names=schema.names)
+
+    return source.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
+
+
+def decoded_documents(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """id and text of encoded documents. NULL ids give a NULL text; bytes that are no UTF-8 become replacement characters."""
+    @F.pandas_udf("string")
+    def decode(arrays: pd.Series) -> pd.Series:
+        decoder = _encoder(vocabulary)
+        return pd.Series([None if a is None else decoder.decode(a.tolist()).decode(errors="replace") for a in arrays], dtype=object)
+
+    return encoded.select(F.col(id_col), decode(ids_col).alias("text"))
 
 
 def encoded_documents_job(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
