@@ -52,7 +52,8 @@ def test_reputation_follows_labels_and_domain(spark):
     assert all(0 < r.bad_rate < 1 and r.bad_rate_bound < r.bad_rate for r in found)
 
 
-def test_plan_runs_without_python(spark, sf001, capsys):
-    url_filter.judged_urls_job(spark, sf001).explain()
+def test_plan_runs_without_python(spark, capsys):
+    frame = spark.createDataFrame([(1, u) for u in URLS], "page_id long, url string")
+    url_filter.judged_urls(frame, frame.selectExpr("url", "page_id = 1 AS bad")).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan

@@ -14,10 +14,10 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.sources.tables import read_table
+from tollgate.session import storage_root
 
 # Public suffixes of more than one label; any other suffix is the last label.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "org.uk")
@@ -111,22 +111,10 @@ def judged_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     counts = (labelled.groupBy("host").agg(F.count("bad").alias("n"), F.sum("bad").alias("bad"))
               .unionByName(parsed.select("host", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("bad")).distinct())
               .groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    storage_root(pages.sparkSession)
+    counts = counts.checkpoint()  # one row for each host, read at every level of the priors
     found = matching_rule(F.col("host"), F.col("path"), rules)
     by_host = F.when(F.col("bad_rate_bound") > worst_rate, "block").otherwise("allow")
     return (parsed.join(host_reputations(counts), "host").withColumn("_found", found)
             .select(id_col, "host", "path", F.col("_found.rule").alias("rule"),
                     F.coalesce(F.col("_found.verdict"), by_host).alias("verdict"), "bad_rate", "bad_rate_bound"))
-
-
-def judged_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for every page.
-
-    A page's path names the document it was made from, and a page is bad if that document is labelled toxic
-    or of low quality.
-    """
-    pages = read_table(spark, data_dir, "pages")
-    labels = read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("document"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    document = F.regexp_extract(host_and_path("url")[1], "^/[^/]*/([0-9]{1,18})", 1)
-    numbered = pages.select("url", F.when(document != "", document.cast("long")).alias("document"))
-    return judged_urls(pages, numbered.join(labels, "document").select("url", "bad"))
