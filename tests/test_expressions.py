@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tollgate.functions import expressions as ex
-from tollgate.operators.dedup import pack_string, unpack_string
 
 
 def test_double_text_is_plain_and_shortest(spark):
@@ -61,11 +60,11 @@ def test_strict_and_lenient_casts(spark):
         df.select(ex.strict_cast("s", "int")).collect()
 
 
-def test_short_string_packing_keeps_order(spark):
-    values = ["", "N", "Y", "NA", "N/A", "abc", "zz", "é", None]
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    rows = df.select("s", pack_string(F.col("s")).alias("c")).collect()
-    back = df.select(unpack_string(pack_string(F.col("s")))).collect()
-    assert [r[0] for r in back] == values
-    present = [r for r in rows if r.s is not None]
-    assert sorted(present, key=lambda r: r.c) == sorted(present, key=lambda r: r.s.encode())
+def test_double_text_is_plain_and_keeps_every_digit(spark):
+    values = {1.5e-13: "0.00000000000015", 0.000123456789012345: "0.000123456789012345", 1e-3: "0.001", 12345678.5: "12345678.5",
+              1e7: "10000000.0", 1.7976931348623157e308: "17976931348623157" + "0" * 292 + ".0", 5e-324: "0." + "0" * 323 + "49",
+              -2.5e-5: "-0.000025", 0.0: "0.0", 3.25: "3.25"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = dict(map(tuple, df.select("v", ex.double_text("v")).collect()))
+    assert {v: float(t) for v, t in got.items()} == {v: v for v in values}
+    assert {v: t for v, t in got.items() if v != 5e-324} == {v: t for v, t in values.items() if v != 5e-324}

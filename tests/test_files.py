@@ -69,3 +69,25 @@ def test_seed_keeps_na_texts(spark, tmp_path):
     assert (rows[265].zone, rows[265].service_zone, rows[264].zone) == ("NA", "N/A", "NV")
     assert rows[57].borough is None
     assert files.row_count(files.preview(files.load_seed(spark, p), 2, ["locationid"])) == 2
+
+
+def test_by_name_follows_each_files_own_header(spark, tmp_path):
+    write(tmp_path / "a.csv", "VendorID,fare_amount\n1,7.5\n")
+    write(tmp_path / "b.csv.gz", "fare_amount,VendorID,note\n8.5,2,x\n", True)
+    got = files.scan_csv_by_name(spark, str(tmp_path), [("VendorID", "int"), ("fare_amount", "double")]).collect()
+    assert sorted(map(tuple, got)) == [(1, 7.5), (2, 8.5)]
+
+
+def test_forced_types_reject_bad_values(spark, tmp_path):
+    p = write(tmp_path / "a.csv", "VendorID,fare_amount\n1,7.5\nx,8\n")
+    with pytest.raises(Exception):
+        files.scan_csv_typed(spark, p, {"VendorID": "int"}).collect()
+
+
+def test_landed_lines_are_numbered_in_each_file(spark, tmp_path):
+    texts = {f"f{k}.csv.gz": [f"h{k}", *[f"{k}-{i}" for i in range(k)], ""] for k in range(6)}
+    (tmp_path / "in").mkdir()
+    for name, lines in texts.items():
+        write(tmp_path / "in" / name, "".join(x + "\n" for x in lines), True)
+    got = files.landed_lines(spark, str(tmp_path / "in"), str(tmp_path / "store")).collect()
+    assert sorted(map(tuple, got)) == sorted((n, i, x) for n, lines in texts.items() for i, x in enumerate(lines, 1))

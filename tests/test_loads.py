@@ -1,5 +1,7 @@
 """Parsing landed CSV text and the insert-only loads, on small files built here (made up for the tests)."""
 
+import gzip
+
 from tollgate.plans import landing, loads
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
@@ -61,19 +63,19 @@ def test_backfill_keeps_first_month_copies_only(spark, tmp_path):
         "yellow_tripdata_2019-02-000.csv.gz": [HEADER, line(), line(pu="11")],
     })
     out = loads.backfill(spark, lines, str(tmp_path / "t"), "yellow", "2019-01", "2019-03")
-    files = sorted(r.filename for r in out.collect())
+    files = sorted(r.filename for r in out.table.collect())
     assert files == ["yellow_tripdata_2019-01-000.csv"] * 2 + ["yellow_tripdata_2019-02-000.csv"]
     again = loads.backfill(spark, lines, str(tmp_path / "t"), "yellow", "2019-01", "2019-03")
-    assert again.count() == 3
-    audit = {r.month: (r.files, r.status, r.rows_added) for r in loads.backfill_audit(
-        spark, lines, "yellow", "2019-01", "2019-03").collect()}
-    assert audit == {"2019-01": (1, "loaded", 2), "2019-02": (1, "loaded", 1), "2019-03": (0, "missing", 0)}
+    assert again.table.count() == 3
+    audits = [{r.month: (r.files, r.status, r.rows_before, r.rows_added, r.rows_after) for r in b.audit.collect()} for b in (out, again)]
+    assert audits[0] == {"2019-01": (1, "loaded", 0, 2, 2), "2019-02": (1, "loaded", 2, 1, 3), "2019-03": (0, "missing", 3, 0, 3)}
+    assert {a[2:] for a in audits[1].values()} == {(3, 0, 3)}
 
 
 def test_raw_tables_align_by_name_and_skip_converted_months(spark, tmp_path):
     lines = lines_df(spark, {
         "yellow_tripdata_2019-01-000.csv.gz": [HEADER, line()],
-        "yellow_tripdata_2019-02-000.csv.gz": [HEADER + ",airport_fee", line() + ",1.25"],
+        "yellow_tripdata_2019-02-000.csv.gz": [HEADER + ",airport_fee,note", line() + ",1.25,by hand"],
         "yellow_tripdata_2019-03-000.csv.gz": [HEADER, line(fare="x")],
     })
     folder = str(tmp_path / "raw")
@@ -81,10 +83,10 @@ def test_raw_tables_align_by_name_and_skip_converted_months(spark, tmp_path):
     again = loads.convert_months(spark, lines, folder + "/parquet/yellow", "yellow")
     assert (first, again) == (["2019-01", "2019-02"], [])
     out = {r.file_month: (r.rows, r.columns) for r in loads.build_raw_tables(spark, lines, folder, ("yellow",)).collect()}
-    assert out == {"2019-01": (1, 19), "2019-02": (1, 19)}
+    assert out == {"2019-01": (1, 20), "2019-02": (1, 20)}
     raw = spark.read.parquet(folder + "/raw/yellow_tripdata")
-    fees = {r.file_month: r.airport_fee for r in raw.collect()}
-    assert fees == {"2019-01": None, "2019-02": 1.25}
+    fees = {r.file_month: (r.airport_fee, r.note) for r in raw.collect()}
+    assert fees == {"2019-01": (None, None), "2019-02": (1.25, "by hand")}
 
 
 def test_late_row_already_loaded_is_not_added_again(spark, tmp_path):
@@ -110,3 +112,23 @@ def test_fare_correction_is_new_under_seven_columns_and_known_under_five(spark,
         loads.load_month_partitioned(spark, lines, wide, "yellow", month)
     assert spark.read.parquet(local).count() == 2
     assert spark.read.parquet(wide).count() == 1
+
+
+def test_landing_folder_loads_once_whatever_the_header_order(spark, tmp_path):
+    green = HEADER.replace("tpep", "lpep").replace(",congestion", ",ehail_fee,trip_type,congestion")
+    values = line().rsplit(",", 1)[0] + ",,1,2.50"
+    names, fields = green.split(","), values.split(",")
+    (tmp_path / "in").mkdir()
+    for name, text in {
+        "green_tripdata_2019-01-000.csv.gz": [green, values, values],
+        "green_tripdata_2019-02-000.csv.gz": [",".join(names[::-1]) + ",note", ",".join(fields[::-1]) + ",again", ""],
+        "green_tripdata_2019-02-001.csv.gz": [",".join(names[::-1]), ",".join(fields[::-1]).replace("7.50", "9.50")],
+        "green_tripdata_2019-03-000.csv.gz": [green, values.replace("7.50", "N/A")],
+        "yellow_tripdata_2019-01-000.csv.gz": [HEADER, line()],
+    }.items():
+        with gzip.open(tmp_path / "in" / name, "wt") as f:
+            f.write("".join(x + "\n" for x in text))
+    for _ in range(2):
+        table = loads.load_landing_folder(spark, str(tmp_path / "in"), str(tmp_path / "t"))
+        got = sorted((r.filename, r.PULocationID, r.fare_amount) for r in table.collect())
+        assert got == [("green_tripdata_2019-01-000.csv", "10", 7.5)] * 2 + [("green_tripdata_2019-02-001.csv", "10", 9.5)]

@@ -79,14 +79,18 @@ def double_text(c: str | Column) -> Column:
     """Shortest round-trip text of a double, in plain notation, with at least one decimal.
 
     Spark prints magnitudes from 1e7 up, and below 1e-3, in scientific notation
-    (``1.23456785E7``). Those digits are exact, so they are re-read as a decimal and
-    printed plainly, dropping trailing zeros but keeping one decimal place.
+    (``1.23456785E7``). Its digits are exact, so the point is moved among them and
+    zeros are filled in on either side.
     """
     s = col_of(c).cast("string")
-    plain = F.regexp_replace(
-        F.coalesce(s.try_cast("decimal(38,12)").cast("string"), s), r"(\.\d*?[0-9])0+$|\.0+$", "$1"
-    )
-    plain = F.when(F.instr(plain, ".") == 0, F.concat(plain, F.lit(".0"))).otherwise(plain)
+    digits = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = exponent + 1  # digits before the point
+    small = F.concat(F.lit("0."), F.call_function("repeat", F.lit("0"), -whole), digits)
+    padded = F.call_function("rpad", digits, F.greatest(whole, F.length(digits)), F.lit("0"))
+    tail = F.call_function("substring", padded, whole + 1)
+    large = F.concat(F.call_function("left", padded, whole), F.lit("."), F.when(tail == "", "0").otherwise(tail))
+    plain = F.concat(F.when(s.startswith("-"), "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
     return F.when(F.instr(s, "E") > 0, plain).otherwise(s)
 
 

@@ -6,59 +6,18 @@ aggregation; both sides spill. A window with ``row_number`` would sort every
 row of a key in one task instead, which a hot key turns into one huge task.
 Note the result can hold a combination of values that no input row had.
 
-The minimum of a string column cannot live in a hash-aggregation buffer, so
-Spark falls back to sorting every row. Short strings (at most seven bytes and
-no NUL byte, such as one-letter flags) are therefore packed into an
-order-preserving ``bigint`` before grouping and unpacked afterwards. A single
-scan of those columns proves they are all short first; otherwise the plain
-string minimum is used.
+Where a text column's minimum is read, Spark aggregates by sorting, since a text
+does not fit a hash-aggregation buffer; where it is not read, it is pruned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PACK_BYTES = 7
 
-
-def packable(c: Column) -> Column:
-    return c.isNull() | ((F.octet_length(c) <= PACK_BYTES) & (F.instr(c, "\u0000") == 0))
-
-
-def pack_string(c: Column) -> Column:
-    """Big-endian bytes padded with zeros, then the byte length in the low three bits.
-
-    For strings without NUL bytes this orders exactly as Spark orders strings
-    (byte-wise, a prefix first).
-    """
-    body = F.conv(F.rpad(F.hex(c), 2 * PACK_BYTES, "0"), 16, 10).cast("bigint")
-    return body * 8 + F.octet_length(c)
-
-
-def unpack_string(code: Column) -> Column:
-    length = (code % 8).cast("int")
-    hexed = F.lpad(F.hex(F.floor(code / 8).cast("bigint")), 2 * PACK_BYTES, "0")
-    return F.unhex(F.substring(hexed, F.lit(1), length * 2)).cast("string")
-
-
-def _short_string_columns(df: DataFrame, values: Sequence[str]) -> list[str]:
-    strings = [v for v in values if df.schema[v].dataType.simpleString() == "string"]
-    if not strings:
-        return []
-    row = df.agg(*[F.count_if(~packable(F.col(v))).alias(v) for v in strings]).first()
-    return [v for v in strings if row[v] == 0]
-
-
-def dedup_min(df: DataFrame, keys: Sequence[str], values: Sequence[str],
-              pack_short_strings: bool = True) -> DataFrame:
+def dedup_min(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per distinct key (NULL equal to NULL), each value its own minimum."""
-    packed = _short_string_columns(df, values) if pack_short_strings else []
-    if packed:
-        df = df.withColumns({v: pack_string(F.col(v)) for v in packed})
-    out = df.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
-    if packed:
-        out = out.withColumns({v: unpack_string(F.col(v)) for v in packed})
-    return out
+    return df.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])

@@ -32,8 +32,8 @@ def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` with ``df``, all partitions included, and return the stored table."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -9,6 +9,8 @@ rows, which :func:`union_trips` can reproduce on request.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,12 +75,12 @@ def tag_service(df: DataFrame, name: str) -> DataFrame:
 
 
 def stage_trips(raw: DataFrame, service: str, lenient: bool = False,
-                window: tuple[str, str] | None = None) -> DataFrame:
+                window: tuple[str, str] | None = None, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Rename and type one service's raw rows to the staged columns.
 
     Rows without a vendor drop. ``lenient`` turns bad casts on the rate code,
     trip type and payment type into NULL instead of failing the query.
-    ``window`` keeps pickups in ``[start, end)``.
+    ``window`` keeps pickups in ``[start, end)``. ``extra`` adds columns computed from the raw ones.
     """
     kept = drop_null_vendor(raw)
     exprs = {}
@@ -97,7 +99,7 @@ def stage_trips(raw: DataFrame, service: str, lenient: bool = False,
             continue
         exprs[target] = _to_money(kept, target, False)
     order = YELLOW_STAGED_COLUMNS if service == "yellow" else STAGED_COLUMNS
-    staged = kept.select(*[exprs[c].alias(c) for c in order])
+    staged = kept.select(*[exprs[c].alias(c) for c in order], *[c.alias(n) for n, c in (extra or {}).items()])
     if window is not None:
         staged = sample_window(staged, "pickup_datetime", *window)
     return staged

@@ -21,10 +21,9 @@ shuffle) and a join back, instead of one job per month.
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions.expressions import (
@@ -35,22 +34,26 @@ from tollgate.functions.expressions import (
     shift_month,
     timestamp_text,
 )
-from tollgate.operators.joins import new_rows
+from tollgate.operators.joins import bounded_broadcast, new_rows
 from tollgate.operators.sinks import (
     MergeAudit,
     append_chunks,
     create_if_absent,
     merge_insert_only,
+    partition_filter,
     read_table_or_none,
     replace_table,
     write_by_day,
 )
 from tollgate.session import run_folder
 from tollgate.sources import landed_csv as lc
+from tollgate.sources.files import landed_lines
 from tollgate.sources.tables import csv_lines, green_trips, taxi_zones
 
 log = logging.getLogger("tollgate.loads")
 
+MONTH = r"(\d{4}-\d{2})"  # in file names
+
 
 def _drop_gz(name_col: str = "file_name"):
     return F.regexp_replace(F.col(name_col), r"\.gz$", "")
@@ -75,7 +78,6 @@ def partitioned_fingerprint(service: str):
 @dataclass
 class LoadResult:
     month: str
-    files: list[str] = field(default_factory=list)
     failed_files: list[str] = field(default_factory=list)
     audit: MergeAudit | None = None
 
@@ -123,18 +125,15 @@ def verdicts_from_staging(lines: DataFrame, staging: DataFrame, missing_fails: b
     return out.withColumn("ok", ok)
 
 
-def _report_verdicts(verdicts: DataFrame) -> tuple[list[str], list[str]]:
-    rows = verdicts.select("file_name", "ok").collect()
-    files = sorted(r.file_name for r in rows)
-    failed = sorted(r.file_name for r in rows if not r.ok)
+def _failed_files(verdicts: DataFrame) -> list[str]:
+    failed = sorted(r.file_name for r in verdicts.where(~F.col("ok")).select("file_name").collect())
     for f in failed:
         log.warning("file %s does not parse; nothing loaded from it", f)
-    return files, failed
+    return failed
 
 
-def _good_part(staging: DataFrame, files: list[str], failed: list[str]) -> DataFrame:
-    good = [f for f in files if f not in set(failed)]
-    return staging.where(F.col("file_name").isin(good)) if good else staging.limit(0)
+def _good_part(staging: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return staging.join(bounded_broadcast(verdicts.where("ok").select("file_name")), "file_name", "left_semi")
 
 
 def load_month(spark: SparkSession, lines: DataFrame, target: str, service: str, month: str) -> LoadResult:
@@ -151,13 +150,13 @@ def load_month(spark: SparkSession, lines: DataFrame, target: str, service: str,
     """
     month_lines = lc.files_of(lines, service, month)
     staging = replace_table(staged_lines_by_name(month_lines, service), f"{target}_staging")
-    files, failed = _report_verdicts(verdicts_from_staging(month_lines, staging))
+    verdicts = verdicts_from_staging(month_lines, staging)
     columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]] + ["pickup_date"]
-    batch = _good_part(staging, files, failed).select(*columns)
+    batch = _good_part(staging, verdicts).select(*columns)
     audit = merge_insert_only(spark, batch, target, "unique_row_id", ("pickup_date",), "pickup_date")
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
-    return LoadResult(month, files, failed, audit)
+    return LoadResult(month, _failed_files(verdicts), audit)
 
 
 def load_month_job(spark: SparkSession, data_dir: str, service: str = "yellow", month: str = "2019-03") -> DataFrame:
@@ -172,20 +171,6 @@ def load_month_job(spark: SparkSession, data_dir: str, service: str = "yellow",
 # ---------------------------------------------------------------- partitioned load
 
 
-def stage_by_position(lines: DataFrame, service: str) -> tuple[DataFrame, DataFrame]:
-    """(staged rows of good files with binary unique_row_id, filename and pickup_date, verdicts)."""
-    parsed = lc.parse_by_position(lines, service)
-    verdicts = lc.file_verdicts(lines, parsed, missing_fails=False)
-    good = lc.good_rows(parsed, verdicts)
-    columns = lc.positional_columns(service)
-    staged = lc.typed(good, columns, keep=["file_name"])
-    staged = staged.select(
-        partitioned_fingerprint(service).alias("unique_row_id"), _drop_gz().alias("filename"),
-        *[n for n, _ in columns], F.to_date(lc.pickup_column(service)).alias("pickup_date"),
-        F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1).alias("__file_month"))
-    return staged, verdicts
-
-
 def merge_partitioned(spark: SparkSession, batch: DataFrame, target: str) -> MergeAudit:
     """Insert-only merge into the day-partitioned target.
 
@@ -212,12 +197,12 @@ def load_month_partitioned(spark: SparkSession, lines: DataFrame, target: str, s
     """Stage one service-month by position (the month's temporary table) and merge it into ``target``."""
     month_lines = lc.files_of(lines, service, month)
     staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
-    files, failed = _report_verdicts(verdicts_from_staging(month_lines, staging, missing_fails=False))
+    verdicts = verdicts_from_staging(month_lines, staging, missing_fails=False)
     columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
-    audit = merge_partitioned(spark, _good_part(staging, files, failed).select(*columns), target)
+    audit = merge_partitioned(spark, _good_part(staging, verdicts).select(*columns), target)
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
-    return LoadResult(month, files, failed, audit)
+    return LoadResult(month, _failed_files(verdicts), audit)
 
 
 def load_month_partitioned_job(spark: SparkSession, data_dir: str, service: str = "yellow",
@@ -233,93 +218,84 @@ def load_month_partitioned_job(spark: SparkSession, data_dir: str, service: str
 
 
 @dataclass
-class BackfillPlan:
-    months: DataFrame
-    verdicts: DataFrame
-    rows: DataFrame
+class BackfillResult:
+    table: DataFrame
+    audit: DataFrame
 
 
-def plan_backfill(spark: SparkSession, lines: DataFrame, service: str, start: str, end: str) -> BackfillPlan:
-    """The months of the range, per-file verdicts and the rows that sequential loads would add."""
-    months = month_range(spark, start, end).select("month")
-    month_files = (lc.files_of(lines, service)
-                   .withColumn("__m", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-                   .join(F.broadcast(months.withColumnRenamed("month", "__m")), "__m", "left_semi")
-                   .drop("__m"))
-    staged, verdicts = stage_by_position(month_files, service)
-    # Earliest month holding each fingerprint; only that month's copies go in.
-    first = staged.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
-    kept = (staged.join(first, "unique_row_id")
-            .where(F.col("__file_month") == F.col("__first")).drop("__first"))
-    return BackfillPlan(months, verdicts, kept)
+def _rows_by_month(table: DataFrame) -> DataFrame:
+    """Rows of a loaded table by the month in their file's name; only that column is read."""
+    return (table.groupBy("filename").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(F.regexp_extract("filename", MONTH, 1).alias("month")).agg(F.sum("n").alias("n")))
 
 
 def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str = "yellow",
-             start: str = "2019-01", end: str = "2019-12") -> DataFrame:
+             start: str = "2019-01", end: str = "2019-12", by_name: bool = False) -> BackfillResult:
     """Load months ``start`` to ``end`` in one job; rerunning after a stop adds nothing.
 
-    The range's lines are parsed once into ``<target>_staging``; months
-    without files or with only failing files are reported from it before the
-    target is written.
+    Fields are bound by position, or by header name with ``by_name``, as the two monthly loads do.
+
+    The range's lines are parsed once into ``<target>_staging``. The audit, which is also
+    logged, has a row for each month: files, failed_files, status (``missing``, ``failed`` or
+    ``loaded``) and the target's rows before, added by and after its load, counted in the target itself.
     """
     months = month_range(spark, start, end).select("month")
     month_lines = (lc.files_of(lines, service)
-                   .withColumn("__m", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-                   .join(F.broadcast(months.withColumnRenamed("month", "__m")), "__m", "left_semi")
-                   .drop("__m"))
-    staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
-    verdicts = verdicts_from_staging(month_lines, staging, missing_fails=False).withColumn(
-        "month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-    status = (months.join(verdicts, "month", "left")
-              .groupBy("month").agg(F.count("file_name").alias("files"), F.count_if(F.col("ok")).alias("good"))
-              .collect())
-    for r in sorted(status, key=lambda r: r.month):
-        if r.files == 0:
-            log.warning("%s %s: no file landed", service, r.month)
-        elif r.good == 0:
-            log.warning("%s %s: every file failed", service, r.month)
-    good = verdicts.where("ok").select("file_name")
-    staged = (staging.join(F.broadcast(good), "file_name", "left_semi")
-              .withColumn("__file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1)))
+                   .where(F.regexp_extract("file_name", MONTH, 1).between(start, end)))
+    staged_lines, declared = ((staged_lines_by_name, lc.DECLARED[service]) if by_name
+                              else (staged_lines_by_position, lc.positional_columns(service)))
+    staging = replace_table(staged_lines(month_lines, service), f"{target}_staging")
+    verdicts = verdicts_from_staging(month_lines, staging, missing_fails=by_name)
+    _failed_files(verdicts)
+    month_number = F.regexp_replace(F.regexp_extract("filename", MONTH, 1), "-", "").cast("int")
+    staged = _good_part(staging, verdicts).withColumn("__file_month", month_number)
     # Earliest month holding each fingerprint; only that month's copies go in.
     first = staged.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
-    columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
+    columns = ["unique_row_id", "filename", *[n for n, _ in declared], "pickup_date"]
     kept = staged.join(first, "unique_row_id").where(F.col("__file_month") == F.col("__first")).select(*columns)
-    target_df = create_if_absent(spark, kept, target, ["pickup_date"])
-    fresh = new_rows(kept, target_df, "unique_row_id", ("pickup_date",))
+    held = create_if_absent(spark, kept, target, ["pickup_date"])
+    before = _rows_by_month(held).collect()  # one row for each month
+    fresh = kept
+    if before:
+        fresh = new_rows(kept, held.where(partition_filter(staging, "pickup_date")), "unique_row_id", ("pickup_date",))
     write_by_day(fresh, target, "pickup_date", "append")
-    return spark.read.parquet(target)
+    table = spark.read.schema(held.schema).parquet(target)
+
+    files = verdicts.groupBy(F.regexp_extract("file_name", MONTH, 1).alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("ok")).alias("failed_files"))
+    earlier = spark.createDataFrame([(r.month, r.n) for r in before], "month string, held bigint")
+    counted = (months.join(files, "month", "left").join(_rows_by_month(table), "month", "left").join(earlier, "month", "left")
+               .fillna(0, ["files", "failed_files", "n", "held"]).orderBy("month").collect())  # one row for each month
+    rows, total = [], sum(r.n for r in before)
+    for r in counted:
+        status = "missing" if r.files == 0 else "failed" if r.failed_files == r.files else "loaded"
+        rows.append((r.month, r.files, r.failed_files, status, total, r.n - r.held, total + r.n - r.held))
+        total = rows[-1][-1]
+        log.info("%s %s: %d files, %d failed, %s; rows before %d, added %d, after %d", service, *rows[-1])
+    return BackfillResult(table, spark.createDataFrame(rows, "month string, files bigint, failed_files bigint, status string, "
+                                                             "rows_before bigint, rows_added bigint, rows_after bigint"))
 
 
 def backfill_months_job(spark: SparkSession, data_dir: str, service: str = "yellow",
                         start: str = "2019-01", end: str = "2019-12") -> DataFrame:
     target = f"{run_folder(spark, 'backfill')}/{service}_tripdata"
-    return backfill(spark, csv_lines(spark, data_dir), target, service, start, end)
-
-
-def backfill_audit(spark: SparkSession, lines: DataFrame, service: str = "yellow",
-                   start: str = "2019-01", end: str = "2019-12") -> DataFrame:
-    """Per month: files, failed files, status and target counts before and after its load."""
-    plan = plan_backfill(spark, lines, service, start, end)
-    files = (plan.verdicts.withColumn("month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-             .groupBy("month").agg(F.count(F.lit(1)).alias("files"),
-                                   F.count_if(~F.col("ok")).alias("failed_files")))
-    added = plan.rows.groupBy(F.col("__file_month").alias("month")).agg(F.count(F.lit(1)).alias("rows_added"))
-    per_month = (plan.months.join(files, "month", "left").join(added, "month", "left")
-                 .fillna(0, ["files", "failed_files", "rows_added"]))
-    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    status = (F.when(F.col("files") == 0, "missing")
-              .when(F.col("failed_files") == F.col("files"), "failed").otherwise("loaded"))
-    before = F.coalesce(F.sum("rows_added").over(w), F.lit(0)).cast("bigint")
-    return per_month.select(
-        "month", F.col("files").cast("bigint").alias("files"),
-        F.col("failed_files").cast("bigint").alias("failed_files"), status.alias("status"),
-        before.alias("rows_before"), F.col("rows_added").cast("bigint").alias("rows_added"),
-        (before + F.col("rows_added")).cast("bigint").alias("rows_after"))
+    return backfill(spark, csv_lines(spark, data_dir), target, service, start, end).table
 
 
 def backfill_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill_audit(spark, csv_lines(spark, data_dir))
+    """Load the default months into a new table and return the audit of that load."""
+    return backfill(spark, csv_lines(spark, data_dir), f"{run_folder(spark, 'backfill')}/yellow_tripdata").audit
+
+
+def load_landing_folder(spark: SparkSession, landing: str, target: str, service: str = "green") -> DataFrame:
+    """Load all monthly gzip CSV files of one service in the folder ``landing``, oldest month first; return the table.
+
+    The files are checked, keyed and merged as ``load_month`` does, in one job for all months. Files of other
+    services are ignored. Loading the folder again adds no rows.
+    """
+    lines = landed_lines(spark, f"{landing.rstrip('/')}/{service}_tripdata_*", f"{target}_lines")
+    months = lines.where("line_no = 1").select(F.regexp_extract("file_name", MONTH, 1).alias("m")).agg(F.min("m"), F.max("m")).first()
+    return backfill(spark, lines, target, service, *months, by_name=True).table.drop("pickup_date")
 
 
 # ---------------------------------------------------------------- notebook-style load
@@ -332,6 +308,14 @@ NOTEBOOK_TYPES = {
 }
 
 
+def _checked_lines(data: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Typed lines bound by header name, with file_name and each line's checks."""
+    parsed = lc.by_name(data, columns)
+    bad = F.col("__count_bad") | F.col("__bad_column").isNotNull()
+    return (lc.typed(parsed.withColumn("line_bad", bad), columns, keep=["file_name", "line_bad", "__missing"])
+            .withColumnRenamed("__missing", "missing_columns"))
+
+
 def notebook_columns() -> list[tuple[str, str]]:
     return [(n, NOTEBOOK_TYPES.get(n, "double")) for n, _ in lc.YELLOW_COLUMNS]
 
@@ -342,12 +326,10 @@ def notebook_load(spark: SparkSession, lines: DataFrame, table: str, month: str
     month_lines = lc.files_of(lines, "yellow", month)
     headers, data = lc.split_lines(month_lines)
     columns = notebook_columns()
-    parsed = lc.by_name(data.join(lc.header_layout(headers, columns), "file_name"), columns)
-    parsed = parsed.withColumn("__line_bad", F.col("__count_bad") | F.col("__bad_column").isNotNull())
-    verdicts = lc.file_verdicts(month_lines, parsed)
-    _report_verdicts(verdicts)
-    rows = lc.typed(lc.good_rows(parsed, verdicts), columns)
-    out = append_chunks(rows, table, chunk_rows)
+    staging = replace_table(_checked_lines(lc.with_layout(data, lc.header_layout(headers, columns)), columns), f"{table}_staging")
+    verdicts = verdicts_from_staging(month_lines, staging)
+    _failed_files(verdicts)
+    out = append_chunks(_good_part(staging, verdicts).select(*[n for n, _ in columns]), table, chunk_rows)
     log.info("yellow %s: %d rows in %s", month, out.count(), table)
     return out
 
@@ -378,14 +360,17 @@ def ingest_trips_and_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV to Parquet conversion
 
 
-def _header_columns(parsed_headers: list[list[str]], service: str) -> list[tuple[str, str]]:
-    declared = dict(lc.DECLARED[service])
-    seen: list[tuple[str, str]] = list(lc.DECLARED[service])
-    for header in parsed_headers:
-        for name in header:
-            if name and name not in declared and name not in [n for n, _ in seen]:
-                seen.append((name, "double"))
-    return seen
+def _extra_columns(headers: DataFrame, data: DataFrame, service: str) -> list[tuple[str, str]]:
+    """Columns that headers name beyond the declared ones: doubles if all their values are numbers, else text."""
+    declared = F.array(*[F.lit(n) for n, _ in lc.DECLARED[service]])
+    extra = headers.withColumn("__extra", F.array_remove(F.array_except("header", declared), "")).where(F.size("__extra") > 0)
+    names = [r.name for r in extra.select(F.explode("__extra").alias("name")).distinct().orderBy("name").collect()]
+    if not names:
+        return []
+    layout = lc.header_layout(extra, [(n, "string") for n in names], required=[])
+    parsed = lc.by_name(lc.with_layout(data, layout), [(n, "string") for n in names])
+    texts = parsed.agg(*[F.count_if(lc.is_bad(F.col(f"`__t_{n}`"), "double")) for n in names]).first()
+    return [(n, "string" if bad else "double") for n, bad in zip(names, texts, strict=True)]
 
 
 def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service: str) -> list[str]:
@@ -393,39 +378,25 @@ def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service:
 
     Months whose partition is already committed are skipped. Columns are those
     of the headers, bound by name: declared ones typed as the local load types
-    them, extra ones as doubles. Returns the months written.
+    them, extra ones by their values. Returns the months written.
     """
     existing = read_table_or_none(spark, out_dir)
-    done = set()
-    if existing is not None:
-        done = {p.split("file_month=")[1].split("/")[0] for p in existing.inputFiles() if "file_month=" in p}
-    service_lines = lc.files_of(lines, service).withColumn(
-        "__m", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-    if done:
-        service_lines = service_lines.where(~F.col("__m").isin(sorted(done)))
-    headers = [r.h for r in service_lines.where(F.col("line_no") == 1)
-               .select(F.split("line", ",", -1).alias("h")).distinct().collect()]
-    if not headers:
+    done = [] if existing is None else [str(r.file_month) for r in existing.select("file_month").distinct().collect()]
+    month = F.regexp_extract("file_name", MONTH, 1)
+    service_lines = lc.files_of(lines, service).where(~month.isin(done))
+    headers, data = lc.split_lines(service_lines)
+    if headers.isEmpty():
         return []
-    columns = _header_columns(headers, service)
-    headers_df, data = lc.split_lines(service_lines)
-    layout = lc.header_layout(headers_df, columns, required=[n for n, _ in lc.DECLARED[service]])
-    parsed = lc.by_name(data.join(layout, "file_name"), columns)
-    parsed = parsed.withColumn("__line_bad", F.col("__count_bad") | F.col("__bad_column").isNotNull())
+    columns = [*lc.DECLARED[service], *_extra_columns(headers, data, service)]
+    layout = lc.header_layout(headers, columns, required=[n for n, _ in lc.DECLARED[service]])
     # Parse once into staging, with each line's checks; verdicts and the conversion read it.
-    staging = replace_table(lc.typed(parsed, columns, keep=["file_name", "__line_bad", "__missing"])
-                            .withColumnsRenamed({"__line_bad": "line_bad", "__missing": "missing_columns"}),
-                            f"{out_dir}_staging")
-    files, failed = _report_verdicts(verdicts_from_staging(service_lines, staging))
-    good = [f for f in files if f not in set(failed)]
-    if not good:
-        return []
-    rows = (staging.where(F.col("file_name").isin(good))
-            .withColumn("file_month", F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1))
-            .drop("file_name", "line_bad", "missing_columns"))
+    staging = replace_table(_checked_lines(lc.with_layout(data, layout), columns), f"{out_dir}_staging")
+    verdicts = verdicts_from_staging(service_lines, staging)
+    _failed_files(verdicts)
+    rows = _good_part(staging, verdicts).withColumn("file_month", month).drop("file_name", "line_bad", "missing_columns")
     (rows.hint("rebalance", "file_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(out_dir))
-    return sorted({re.search(r"(\d{4}-\d{2})", f).group(1) for f in good})
+    return sorted(r.month for r in verdicts.where("ok").select(month.alias("month")).distinct().collect())
 
 
 def build_raw_tables(spark: SparkSession, lines: DataFrame, folder: str,

@@ -9,12 +9,14 @@ columns are read as text and cast afterwards with built-in expressions.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.expressions import strict_cast
+from tollgate.operators.joins import bounded_broadcast
 
 ZONE_SCHEMA = "locationid int, borough string, zone string, service_zone string"
 
@@ -32,27 +34,54 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 def scan_csv_typed(spark: SparkSession, path: str, overrides: Mapping[str, str], sep: str = ",") -> DataFrame:
     """CSV with types forced for the named columns and inferred for the rest.
 
-    The inferred schema is read first (one sampling pass), the overridden
-    fields are replaced, and the files are read once more with that schema.
+    Forced columns are read as text and cast strictly, so a bad value fails the query
+    instead of quietly becoming NULL.
     """
     inferred = scan_csv_inferred(spark, path, sep).schema
-    fields = [T.StructField(f.name, T.DataType.fromDDL(overrides[f.name]) if f.name in overrides
-                            else f.dataType, True) for f in inferred.fields]
-    return spark.read.options(header=True, sep=sep).schema(T.StructType(fields)).csv(path)
+    fields = [T.StructField(f.name, T.StringType() if f.name in overrides else f.dataType, True) for f in inferred.fields]
+    raw = spark.read.options(header=True, sep=sep).schema(T.StructType(fields)).csv(path)
+    return raw.withColumns({n: strict_cast(F.col(n), t) for n, t in overrides.items() if n in raw.columns})
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` grouped by their first line, in one job."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"),
+                                         F.col("_metadata.file_block_start").alias("block")).where("block = 0")
+    headers = lines.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    return {r.header: r.files for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
 
 
 def scan_csv_by_name(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],
                      sep: str = ",") -> DataFrame:
-    """The declared columns picked by header name and cast strictly; a missing column is an error.
+    """The declared columns picked by each file's own header and cast strictly; a missing column is an error.
 
-    An explicit Spark CSV schema binds by position, so the files are read as
-    text with their own headers and the columns are selected by name.
+    Spark binds the columns of all files in one scan by position, so files are
+    scanned in groups that share a header.
     """
-    raw = spark.read.options(header=True, sep=sep, inferSchema=False).csv(path)
-    missing = [n for n, _ in columns if n not in raw.columns]
-    if missing:
-        raise ValueError(f"columns missing from {path}: {', '.join(missing)}")
-    return raw.select(*[strict_cast(F.col(n), t).alias(n) for n, t in columns])
+    parts = []
+    for files in _files_by_header(spark, path).values():
+        raw = spark.read.options(header=True, sep=sep, inferSchema=False).csv(files)
+        missing = [n for n, _ in columns if n not in raw.columns]
+        if missing:
+            raise ValueError(f"columns missing from {files[0]}: {', '.join(missing)}")
+        parts.append(raw.select(*[strict_cast(F.col(n), t).alias(n) for n, t in columns]))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def landed_lines(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """file_name, line_no and line of text files, plain or gzip, as the loads take them.
+
+    Lines are written to the new folder ``store`` first, with their place in the scan, so that files are decoded
+    once. ``line_no`` is the line's number in its file; where Spark reads a large plain file in parts, numbers
+    after the first part leave gaps but keep the order.
+    """
+    part = F.col("_metadata.file_block_start")
+    spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), part.alias("part"), F.monotonically_increasing_id().alias("row"),
+                                 F.col("value").alias("line")).write.mode("overwrite").parquet(store)
+    lines = spark.read.parquet(store)
+    first = bounded_broadcast(lines.groupBy("file_name", "part").agg(F.min("row").alias("first")))
+    return lines.join(first, ["file_name", "part"]).select(
+        "file_name", (F.col("part") + F.col("row") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def scan_csv_external(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],

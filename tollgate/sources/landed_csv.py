@@ -22,6 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions.expressions import file_month, service_of
+from tollgate.operators.joins import bounded_broadcast
+
+# Most files whose header layouts a join will broadcast.
+LAYOUT_ROW_LIMIT = 200_000
 
 # Declared columns and their types for the by-name loads, per service, in file order.
 YELLOW_COLUMNS = [
@@ -92,9 +96,22 @@ def is_bad(text: Column, data_type: str) -> Column:
 
 
 def files_of(lines: DataFrame, service: str | None = None, month: str | None = None) -> DataFrame:
-    """Lines of the files of one service and month (either may be left open)."""
-    pattern = f"{service or '%'}\\_tripdata\\_{month or '%'}%"
-    return lines.where(F.col("file_name").like(pattern))
+    """Lines of the files of one service and month (either may be left open).
+
+    With a service this is a prefix of the name, which the Parquet scan uses to skip other files' lines.
+    """
+    name = F.col("file_name")
+    if service:
+        return lines.where(name.startswith(f"{service}_tripdata_{month or ''}"))
+    return lines.where(name.contains(f"_tripdata_{month or ''}"))
+
+
+def with_layout(data: DataFrame, layout: DataFrame) -> DataFrame:
+    """Data lines with their file's header layout, one small row for each file.
+
+    The layout is broadcast after its size is checked, so lines are not shuffled by file.
+    """
+    return data.join(bounded_broadcast(layout, LAYOUT_ROW_LIMIT), "file_name")
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,7 +194,7 @@ def parse_by_name(lines: DataFrame, service: str) -> DataFrame:
     """
     headers, data = split_lines(lines)
     layout = header_layout(headers, DECLARED[service])
-    parsed = by_name(data.join(layout, "file_name"), DECLARED[service])
+    parsed = by_name(with_layout(data, layout), DECLARED[service])
     return parsed.withColumn("__line_bad", F.col("__count_bad") | F.col("__bad_column").isNotNull())
 
 
@@ -210,7 +227,7 @@ def file_verdicts(lines: DataFrame, parsed: DataFrame, missing_fails: bool = Tru
 def good_rows(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Parsed lines of files that have no bad line."""
     good = verdicts.where("ok").select("file_name")
-    return parsed.join(good, "file_name", "left_semi")
+    return parsed.join(bounded_broadcast(good), "file_name", "left_semi")
 
 
 def with_file_parts(df: DataFrame, name_col: str = "file_name") -> DataFrame:
