@@ -6,11 +6,13 @@ checkpoint, and the final table must equal one run over everything.
 """
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare, duck
-from tollgate.plans import landing, loads, marts, reports
+from tollgate.plans import landing, loads, marts, products, reports
 from tollgate.streaming import incremental
 from tollgate.streaming import jobs as streaming
 
@@ -72,3 +74,33 @@ def test_quarantine_stream_survives_restart(spark, sf001, tmp_path):
     run(spark, path, out)
     rest()
     compare(run(spark, path, out), duck(sf001), landing.QUARANTINE_BAD_CSV_LINES_SQL)
+
+
+@pytest.mark.parametrize("run,tables,sql", [
+    (streaming.streaming_zone_revenue, ["yellow_tripdata"], streaming.STREAMING_ZONE_REVENUE_SQL),
+    (streaming.streaming_quality_counts, ["yellow_tripdata", "green_tripdata"], streaming.STREAMING_QUALITY_COUNTS_SQL),
+    (streaming.streaming_file_arrival_monitor, ["landed_files"], streaming.STREAMING_FILE_ARRIVAL_MONITOR_SQL),
+    (streaming.streaming_late_file_alerts, ["landed_files"], streaming.STREAMING_LATE_FILE_ALERTS_SQL),
+    (streaming.streaming_product_prices, ["product_responses"], products.PRODUCT_PRICES_SQL),
+])
+def test_running_tables_survive_restart(spark, sf001, tmp_path, run, tables, sql):
+    rest = [split_table(spark, sf001, t, str(tmp_path / "in")) for t in tables]
+    paths = [str(tmp_path / "in" / t) for t in tables]
+    run(spark, *paths, str(tmp_path / "out"))
+    for land in rest:
+        land()
+    compare(run(spark, *paths, str(tmp_path / "out")), duck(sf001), sql)
+
+
+def test_impossible_pickup_does_not_make_later_rows_late(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    columns = "PULocationID bigint, tpep_pickup_datetime timestamp_ntz, source_file string"
+    for month in (1, 2, 3):
+        rows = [(k % 5, datetime(2019, month, 1 + k % 28, k % 24), f"yellow_tripdata_2019-{month:02}-000.parquet") for k in range(300)]
+        rows += [(1, datetime(2088, 1, 1), rows[0][2])] if month == 1 else []
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(source)
+        counts = streaming.streaming_hourly_pickups_watermarked(spark, source, out)
+    # The last windows stay open until later rows arrive.
+    closed = datetime(2019, 3, 28, 20)
+    assert counts.where(F.col("window_start") < F.lit(closed)).agg(F.sum("pickups")).first()[0] >= 890
+    assert spark.read.parquet(out + "/set_aside").count() == 1

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.operators.dedup import dedup_min
+from tollgate.operators.joins import bounded_broadcast
 from tollgate.operators.sinks import partition_filter, read_table_or_none
 from tollgate.plans.loads import stage_by_name
 from tollgate.plans.marts import FACT_COLUMNS, TRIP_KEY, TRIP_MINIMA, label_trips, staged_trips
@@ -98,9 +99,9 @@ def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFram
     files = files.checkpoint(eager=True)
     if files.isEmpty():
         return
-    file_lines = lines.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
+    file_lines = lines.join(bounded_broadcast(files.select("file_name")), "file_name", "left_semi")
     staged, verdicts = stage_by_name(file_lines, service)
-    staged = (staged.join(F.broadcast(files.select(F.col("file_name").alias("__f"), "__order")),
+    staged = (staged.join(bounded_broadcast(files.select(F.col("file_name").alias("__f"), "__order")),
                           F.regexp_replace(F.col("__f"), r"\.gz$", "") == F.col("filename")).drop("__f")
               .withColumn("pickup_date", F.to_date(lc.pickup_column(service))))
     staged = staged.checkpoint(eager=True)
@@ -131,11 +132,8 @@ def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFram
                        F.coalesce("rows_known", F.lit(0)).cast("bigint").alias("rows_known"),
                        F.lit(batch_id).alias("batch_id")))
     entries = entries.checkpoint(eager=True)
-    for r in entries.collect():
-        if r.status == "failed":
-            log.warning("file %s does not parse; nothing loaded from it", r.file_name)
-        else:
-            log.info("file %s: %d rows added, %d already known", r.file_name, r.rows_added, r.rows_known)
+    total = entries.agg(F.count(F.lit(1)), F.count_if(F.col("status") == "failed"), F.sum("rows_added"), F.sum("rows_known")).first()
+    log.info("%d files, %d of them failed: %d rows added, %d already known", *total)
     (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(ledger))
 
