@@ -2,7 +2,9 @@
 
 import pytest
 
-from tollgate.plans import marts, reports
+from tollgate.operators.dedup import dedup_min
+from tollgate.plans import marts, raw_checks, reports
+from tollgate.sources import landed_csv as lc
 from tollgate.sources.tables import csv_lines
 
 
@@ -11,10 +13,12 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_fact_table_is_one_shuffle_and_hash_aggregation(spark, sf001, capsys):
-    plan = plan_of(marts.fact_from_dir(spark, sf001), capsys)
+def test_fact_table_is_one_shuffle(spark, sf001, capsys):
+    fact = marts.fact_from_dir(spark, sf001)
+    plan = plan_of(fact, capsys)
     assert plan.count("Exchange (") == 1
-    assert "SortAggregate" not in plan and "HashAggregate" in plan
+    # Only the minimum of a text needs sorted rows.
+    assert "SortAggregate" not in plan_of(fact.drop("store_and_fwd_flag"), capsys)
     assert "PushedFilters: [IsNotNull(VendorID)]" in plan
     assert "source_file" not in plan and "congestion_surcharge" not in plan
 
@@ -45,3 +49,23 @@ def test_merge_reads_only_the_batch_days(spark, sf001, tmp_path, capsys):
     plan = plan_of(new_rows(batch, stored.where(partition_filter(batch, "pickup_date")), "unique_row_id",
                             ("pickup_date",)), capsys)
     assert "PartitionFilters: [pickup_date" in plan
+
+
+@pytest.mark.parametrize("job", [reports.vendor_monthly_share_job, reports.monthly_revenue_per_location_job,
+                                 reports.monthly_revenue_restatements_job, raw_checks.late_rows_report_job,
+                                 lambda spark, data: raw_checks.duplicate_rows_report(spark, data).select("source_file", "resent_rows")])
+def test_reports_aggregate_without_sorting(spark, sf001, capsys, job):
+    assert "SortAggregate" not in plan_of(job(spark, sf001), capsys)
+
+
+def test_csv_lines_are_filtered_in_the_scan_and_not_shuffled(spark, sf001, capsys):
+    lines = lc.files_of(csv_lines(spark, sf001), "yellow", "2019-03")
+    plan = plan_of(lc.parse_by_name(lines, "yellow"), capsys)
+    assert "StringStartsWith(file_name,yellow_tripdata_2019-03)" in plan
+    assert "hashpartitioning(file_name" not in plan
+
+
+def test_whole_text_survives_deduplication(spark):
+    rows = [(1, t) for t in ("Unknown", "Unknowz")] + [(2, "Unknown text")]
+    got = dedup_min(spark.createDataFrame(rows, "k int, flag string"), ["k"], ["flag"]).collect()
+    assert sorted(map(tuple, got)) == [(1, "Unknown"), (2, "Unknown text")]

@@ -35,6 +35,7 @@ CASES = [
      reports.ZONE_REVENUE_SHARE_WITHIN_BOROUGH_SQL),
     ("service_share_by_borough", reports.service_share_by_borough_job, reports.SERVICE_SHARE_BY_BOROUGH_SQL),
     ("unknown_zone_trips", reports.unknown_zone_trips_job, reports.UNKNOWN_ZONE_TRIPS_SQL),
+    ("monthly_revenue_restatements", reports.monthly_revenue_restatements_job, reports.MONTHLY_REVENUE_RESTATEMENTS_SQL),
     ("daily_zone_anomalies", reports.daily_zone_anomalies_job, reports.DAILY_ZONE_ANOMALIES_SQL),
 ]
 

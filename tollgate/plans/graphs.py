@@ -39,6 +39,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     ``check_every`` steps, where the total absolute change is compared with ``tol``.
     """
     storage_root(spark)
+    edges = edges.checkpoint(eager=True)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
     nodes = _nodes(edges).checkpoint(eager=True)
     n = nodes.count()
@@ -60,12 +61,14 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select(F.col("id").cast("int").alias("location_id"), (F.col("r") / F.lit(total)).alias("rank"))
 
 
 def zone_flow_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pagerank(spark, flow_edges(fact_from_dir(spark, data_dir, pack_short_strings=False)))
+    return pagerank(spark, flow_edges(fact_from_dir(spark, data_dir)))
 
 
 def trip_ends(fact: DataFrame) -> DataFrame:
@@ -76,14 +79,16 @@ def trip_ends(fact: DataFrame) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, min_weight: int = 20,
-                         max_iter: int = 1000, check_every: int = 4, nodes: DataFrame | None = None) -> DataFrame:
+                         nodes: DataFrame | None = None) -> DataFrame:
     """location_id, component_id (smallest id reachable), component_size.
 
     Two distinct zones are linked when their trips, both directions together,
     reach ``min_weight``. Labels spread by repeated minimum over neighbours
-    until none changes. ``nodes`` (column ``id``) defaults to the edges' ends.
+    until none changes; each step is checkpointed, as the next one reads it twice.
+    ``nodes`` (column ``id``) defaults to the edges' ends.
     """
     storage_root(spark)
+    edges = edges.checkpoint(eager=True)
     pair = (edges.where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w")
             .groupBy("a", "b").agg(F.sum("w").alias("w")).where(F.col("w") >= min_weight))
@@ -92,25 +97,24 @@ def connected_components(spark: SparkSession, edges: DataFrame, min_weight: int
     links = links.checkpoint(eager=True)
     labels = (nodes if nodes is not None else _nodes(edges)).select(
         "id", F.col("id").alias("label")).checkpoint(eager=True)
-    for i in range(1, max_iter + 1):
+    changed = 1
+    while changed:
         spread = (links.join(labels.select(F.col("id").alias("u"), "label"), "u")
                   .groupBy(F.col("v").alias("id")).agg(F.min("label").alias("nl")))
         new = (labels.join(spread, "id", "left")
-               .select("id", F.least("label", F.coalesce("nl", F.col("label"))).alias("label")))
-        if i % check_every == 0:
-            new = new.checkpoint(eager=True)
-            changed = (new.join(labels.select("id", F.col("label").alias("old")), "id")
-                       .where(F.col("label") != F.col("old")).count())
-            labels = new
-            if changed == 0:
-                break
-        else:
-            labels = new
+               .select("id", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("moved"))
+               .checkpoint(eager=True))
+        changed = new.where("moved").count()
+        labels = new.drop("moved")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("id").cast("int").alias("location_id"),
                                               F.col("label").cast("int").alias("component_id"), "component_size")
 
 
 def zone_connected_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_from_dir(spark, data_dir, pack_short_strings=False)
-    return connected_components(spark, flow_edges(fact), nodes=trip_ends(fact))
+    storage_root(spark)
+    # One row for each pair of ends, NULL ones included, so that the fact table is computed once.
+    pairs = (fact_from_dir(spark, data_dir).groupBy("pickup_location_id", "dropoff_location_id")
+             .agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True))
+    edges = pairs.dropna().toDF("src", "dst", "w")
+    return connected_components(spark, edges, nodes=trip_ends(pairs))

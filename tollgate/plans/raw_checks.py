@@ -6,6 +6,8 @@ a single ``service`` column and common names for the pickup and dropoff times.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,13 @@ def late_rows_report(trips: DataFrame) -> DataFrame:
     nxt = F.add_months(F.to_date(F.concat(fm, F.lit("-01"))), 1).cast("timestamp_ntz")
     p = F.col("pickup_datetime")
     return (trips.groupBy("service", "source_file").agg(
-        F.first(fm).alias("file_month"), F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_if((p >= start) & (p < nxt)).alias("in_month"),
         F.count_if(p < start).alias("before_month"),
         F.count_if(p >= nxt).alias("after_month"),
-        F.min(p).alias("min_pickup"), F.max(p).alias("max_pickup")))
+        F.min(p).alias("min_pickup"), F.max(p).alias("max_pickup"))
+        .select("service", "source_file", fm.alias("file_month"), "rows", "in_month", "before_month", "after_month",
+                "min_pickup", "max_pickup"))
 
 
 def late_rows_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = reader(spark, data_dir)
         content = [c for c in raw.columns if c != "source_file"]
         per_file = (raw.groupBy(*content, "source_file").agg(F.count(F.lit(1)).alias("n"))
-                    .withColumn("__fm", file_month("source_file")))
+                    .withColumn("__fm", F.regexp_replace(file_month("source_file"), "-", "").cast("int")))
         first = per_file.groupBy(*content).agg(F.min("__fm").alias("__first"))
         joined = per_file.join(first, [per_file[c].eqNullSafe(first[c]) for c in content])
         parts.append(joined.groupBy("source_file").agg(
@@ -91,12 +95,13 @@ def fare_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SPAN_START, SPAN_END = "2019-01-01 00:00:00", "2021-01-01 00:00:00"
 
 
-def implausible_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def implausible_trips(trips: DataFrame, zones: DataFrame, pickup: str = "pickup_datetime",
+                      dropoff: str = "dropoff_datetime") -> DataFrame:
     """Every input row with the names of the plausibility rules it breaks (empty if none)."""
     ids = bounded_broadcast(zones.select(F.col("locationid").cast("bigint").alias("__zid")).distinct())
     flagged = (trips.join(ids.withColumnRenamed("__zid", "__pu"), F.col("PULocationID") == F.col("__pu"), "left")
                .join(ids.withColumnRenamed("__zid", "__do"), F.col("DOLocationID") == F.col("__do"), "left"))
-    p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    p, d = F.col(pickup), F.col(dropoff)
     rules = [
         ("dropoff_before_pickup", d < p),
         ("pickup_out_of_span", (p < F.lit(SPAN_START).cast("timestamp_ntz")) | (p >= F.lit(SPAN_END).cast("timestamp_ntz"))),
@@ -107,27 +112,26 @@ def implausible_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", reasons).drop("__pu", "__do")
 
 
-def implausible_trips_quarantine(spark: SparkSession, trips: DataFrame, zones: DataFrame, folder: str) -> DataFrame:
-    """Write rows breaking a rule to ``folder/quarantine`` and the rest, unchanged, to ``folder/passed``.
+def implausible_trips_quarantine(spark: SparkSession, feeds: dict[str, DataFrame], zones: DataFrame, folder: str) -> DataFrame:
+    """Write rows breaking a rule to ``folder/quarantine`` and each feed's other rows, unchanged, to ``folder/passed/<service>``.
 
-    The rules are cheap expressions, so each output is its own pass over the
+    ``feeds`` maps a service to its raw feed. The rules are cheap expressions, so each output is its own pass over the
     input rather than a cached copy of the whole input.
     """
-    flagged = implausible_trips(trips, zones)
-    bad = flagged.where(F.size("reasons") > 0).select(
-        "service", "source_file", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID",
-        "total_amount", "reasons")
-    quarantine = replace_table(bad, f"{folder}/quarantine")
-    replace_table(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{folder}/passed")
-    return quarantine
-
-
-RAW_COLUMNS = ["source_file", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
+    quarantined = []
+    for service, raw in feeds.items():
+        pickup, dropoff = TIMES[service]
+        flagged = implausible_trips(raw, zones, pickup, dropoff)
+        quarantined.append(flagged.where(F.size("reasons") > 0).select(
+            F.lit(service).alias("service"), "source_file", F.col(pickup).alias("pickup_datetime"),
+            F.col(dropoff).alias("dropoff_datetime"), "PULocationID", "DOLocationID", "total_amount", "reasons"))
+        replace_table(flagged.where(F.size("reasons") == 0).select(*raw.columns), f"{folder}/passed/{service}")
+    return replace_table(reduce(DataFrame.unionByName, quarantined), f"{folder}/quarantine")
 
 
 def implausible_trips_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return implausible_trips_quarantine(spark, both_services(spark, data_dir, RAW_COLUMNS),
-                                        taxi_zones(spark, data_dir), run_folder(spark, "plausibility"))
+    feeds = {"yellow": yellow_trips(spark, data_dir), "green": green_trips(spark, data_dir)}
+    return implausible_trips_quarantine(spark, feeds, taxi_zones(spark, data_dir), run_folder(spark, "plausibility"))
 
 
 # Accepted code values of the raw feeds, per column.

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollgate.functions.expressions import day_start, month_start
+from tollgate.functions.expressions import day_start, file_month, month_start, vendor_name
+from tollgate.operators.dedup import dedup_min
 from tollgate.operators.joins import bounded_broadcast, trips_with_zones
-from tollgate.plans.marts import FACT_TRIPS_SQL, fact_from_dir
-from tollgate.sources.tables import taxi_zones, yellow_trips
+from tollgate.operators.staging import stage_trips, tag_service
+from tollgate.plans.marts import FACT_TRIPS_SQL, TRIP_KEY, fact_from_dir
+from tollgate.sources.tables import green_trips, taxi_zones, yellow_trips
 
 REVENUE = "decimal(28,3)"
 
@@ -137,21 +139,21 @@ def average_speed_by_hour(fact: DataFrame) -> DataFrame:
 
 def vendor_monthly_share(fact: DataFrame) -> DataFrame:
     counts = (fact.groupBy("service_type", month_start("pickup_datetime").alias("month"), "vendor_id")
-              .agg(F.first("vendor_name").alias("vendor_name"), F.count(F.lit(1)).alias("trips")))
+              .agg(F.count(F.lit(1)).alias("trips"))
+              .select("service_type", "month", "vendor_id", vendor_name("vendor_id").alias("vendor_name"), "trips"))
     w = Window.partitionBy("service_type", "month")
     return counts.withColumn("share", F.col("trips") / F.sum("trips").over(w))
 
 
 def monthly_revenue_per_location(fact: DataFrame, zones: DataFrame) -> DataFrame:
     z = _zone_ids(zones).select("__zid", F.col("__zone").alias("revenue_zone"))
-    return (fact.join(z, F.col("pickup_location_id") == F.col("__zid"))
-            .groupBy("pickup_location_id", "service_type", month_start("pickup_datetime").alias("revenue_month"))
-            .agg(F.first("revenue_zone").alias("revenue_zone"),
-                 F.sum("fare_amount").cast(REVENUE).alias("revenue_monthly_fare"),
+    return (fact.groupBy("pickup_location_id", "service_type", month_start("pickup_datetime").alias("revenue_month"))
+            .agg(F.sum("fare_amount").cast(REVENUE).alias("revenue_monthly_fare"),
                  F.sum("total_amount").cast(REVENUE).alias("revenue_monthly_total_amount"),
                  F.sum("tip_amount").cast(REVENUE).alias("revenue_monthly_tip"),
                  F.count(F.lit(1)).alias("total_monthly_trips"),
                  F.avg(F.col("trip_distance").cast("double")).alias("avg_monthly_trip_distance"))
+            .join(z, F.col("pickup_location_id") == F.col("__zid"))
             .select("pickup_location_id", "revenue_zone", "service_type", "revenue_month",
                     "revenue_monthly_fare", "revenue_monthly_total_amount", "revenue_monthly_tip",
                     "total_monthly_trips", "avg_monthly_trip_distance"))
@@ -245,6 +247,30 @@ def month_over_month_growth(fact: DataFrame) -> DataFrame:
                          F.when(prev_trips != 0, (F.col("trips") - prev_trips) / prev_trips).alias("growth"))
 
 
+def monthly_revenue_restatements(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
+    """How each pickup month's trips and revenue grew with each file month that delivered new fact rows.
+
+    A fact row belongs to the earliest file month among the raw rows merged into it. Running totals
+    are taken over at most one row for each service, pickup month and file month.
+    """
+    staged = []
+    for service, raw in (("green", green_raw), ("yellow", yellow_raw)):
+        number = F.regexp_replace(file_month("source_file"), "-", "").cast("int")
+        staged.append(tag_service(stage_trips(raw, service, extra={"file_number": number}), service))
+    trips = dedup_min(staged[0].unionByName(staged[1]), TRIP_KEY, ["file_number"])
+    month = F.to_date(F.col("file_number").cast("string"), "yyyyMM")
+    added = (trips.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month"), month.alias("file_month"))
+             .agg(F.count(F.lit(1)).alias("trips_added"), F.sum("total_amount").cast(REVENUE).alias("revenue_added")))
+    so_far = (Window.partitionBy("service_type", "pickup_month").orderBy("file_month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return added.select("*", F.sum("trips_added").over(so_far).alias("trips_to_date"),
+                        F.sum("revenue_added").over(so_far).cast(REVENUE).alias("revenue_to_date"))
+
+
+def monthly_revenue_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_revenue_restatements(green_trips(spark, data_dir), yellow_trips(spark, data_dir))
+
+
 def peak_hour_per_zone(fact: DataFrame) -> DataFrame:
     hours = (fact.where(F.col("pickup_location_id").isNotNull())
              .groupBy("service_type", "pickup_location_id", F.hour("pickup_datetime").alias("hour"))
@@ -303,7 +329,7 @@ def stratified_trip_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
 def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table for reports that aggregate it: none reads the store-and-forward flag, so its
     minimum is pruned from the plan and the packing check is skipped."""
-    return fact_from_dir(spark, data_dir, pack_short_strings=False)
+    return fact_from_dir(spark, data_dir)
 
 
 def _fact_job(report):
@@ -542,3 +568,24 @@ SELECT *, CASE WHEN std_28d <> 0 THEN (trips - mean_28d) / std_28d END AS z,
     CASE WHEN std_28d <> 0 THEN (trips - mean_28d) / std_28d > 3 END AS anomaly
 FROM s
 """)
+
+MONTHLY_REVENUE_RESTATEMENTS_SQL = """
+WITH raw AS (
+    SELECT 'green' AS service_type, VendorID, lpep_pickup_datetime AS pickup, lpep_dropoff_datetime AS dropoff, PULocationID,
+        DOLocationID, round(passenger_count)::INTEGER AS passengers, trip_distance::DECIMAL(18,3) AS distance,
+        fare_amount::DECIMAL(18,3) AS fare, total_amount::DECIMAL(18,3) AS total, source_file FROM green_tripdata
+    UNION ALL
+    SELECT 'yellow', VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+        passenger_count::INTEGER, trip_distance::DECIMAL(18,3), fare_amount::DECIMAL(18,3), total_amount::DECIMAL(18,3),
+        source_file FROM yellow_tripdata
+), trips AS (
+    SELECT * EXCLUDE (source_file), min(regexp_extract(source_file, '[0-9]{4}-[0-9]{2}')) AS file_month
+    FROM raw WHERE VendorID IS NOT NULL GROUP BY ALL
+), added AS (
+    SELECT service_type, CAST(date_trunc('month', pickup) AS DATE) AS pickup_month, CAST(file_month || '-01' AS DATE) AS file_month,
+        count(*) AS trips_added, sum(total) AS revenue_added
+    FROM trips GROUP BY ALL
+)
+SELECT *, sum(trips_added) OVER w AS trips_to_date, sum(revenue_added) OVER w AS revenue_to_date
+FROM added WINDOW w AS (PARTITION BY service_type, pickup_month ORDER BY file_month)
+"""
