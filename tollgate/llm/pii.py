@@ -44,13 +44,13 @@ GIVEN_NAMES = ("Alexander", "Alice", "Ana", "Andrea", "Anna", "Carlos", "Carmen"
                "Emma", "Hans", "James", "Jean", "John", "José", "Juan", "Laura", "Louis", "Lucas", "Maria", "María", "Marie",
                "Martin", "Mary", "Michael", "Patricia", "Paul", "Peter", "Pierre", "Robert", "Sofia", "Thomas", "William")
 # Words that announce personal data, and words that announce other numbers and codes.
-CUES = re.compile(r"\b(?:account|address|anschrift|born|call|card|contact|correo|email|geboren|iban|mail|mobile|name|nombre|"
-                  r"passport|password|phone|secret|ssn|tel|telefon|teléfono|téléphone)\b", re.IGNORECASE)
+CUES = re.compile(r"\b(?:account|address|anschrift|born|call|card|contact|correo|email|geboren|iban|key|mail|mobile|name|nombre|"
+                  r"passport|password|phone|secret|ssn|tel|telefon|teléfono|téléphone|token)\b", re.IGNORECASE)
 COUNTER_CUES = re.compile(r"\b(?:build|copyright|isbn|issn|licen[cs]e|order|page|price|total|version)\b|[$€£#=]\s*$", re.IGNORECASE)
 
 NAME = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\b\.? (?=[^\W\d_])|(?=(?:{'|'.join(GIVEN_NAMES)}) ))[A-ZÀ-Þ][\w'-]+(?: [A-ZÀ-Þ][\w'-]+)?")
 NUMBER = re.compile(r"(?<![\w.,-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
-KEY = re.compile(r"\b(?=[0-9]*[A-Z])(?=[A-Z]*[0-9])[A-Z0-9]{16,64}\b")
+KEY = re.compile(r"\b(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,64}\b")
 PERSONAL_FORMAT = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|AKIA[A-Z0-9]{16}")
 NO, YES, ABSTAIN = "0", "1", "-"
 
@@ -129,24 +129,23 @@ def _scan(text: str | None) -> list[dict]:
             for k, a, b, known in spans]
 
 
-def labeler_estimates(patterns: dict[str, int], steps: int = 100) -> dict[str, float]:
+def labeler_estimates(patterns: dict[str, int], steps: int = 100, prior_votes: float = 20.0) -> dict[str, float]:
     """For each vote pattern the chance that its spans are personal, by expectation-maximisation.
 
-    Each labeler has its own rates of voting yes, no or not at all on personal and on
-    other spans, and labelers err independently.
+    Each labeler is right at a rate of its own whenever it votes, and labelers err independently.
+    Before any evidence a span is as likely personal as not, and a labeler counts as right in four
+    of five of ``prior_votes`` votes, which settles which of the two groups is the personal one.
     """
     if not patterns:
         return {}
     names, n = list(patterns), np.array(list(patterns.values()), float)
-    cast = np.array([[list(p) for p in names]] * 3)[0]
-    is_vote = np.stack([cast == v for v in (NO, YES, ABSTAIN)]).astype(float)  # vote, pattern, labeler
-    chance = np.clip(0.5 + 0.3 * (is_vote[1].sum(axis=1) - is_vote[0].sum(axis=1)), 0.1, 0.9)
+    cast = np.array([[(v == YES) - (v == NO) for v in p] for p in names], float)  # 1, -1 or 0 by pattern and labeler
+    right = np.full(cast.shape[1], 0.8)
     for _ in range(steps):
-        log_odds = np.log((n @ chance + 1) / (n @ (1 - chance) + 1))
-        for weight, sign in ((n * chance, 1), (n * (1 - chance), -1)):
-            rates = (np.einsum("p,vpl->vl", weight, is_vote) + 1) / (weight.sum() + 3)
-            log_odds = log_odds + sign * np.einsum("vpl,vl->p", is_vote, np.log(rates))
-        chance = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        chance = 1 / (1 + np.exp(-cast @ np.log(right / (1 - right))))
+        agreed = np.where(cast > 0, chance[:, None], np.where(cast < 0, 1 - chance[:, None], 0))
+        right = (n @ agreed + 0.8 * prior_votes) / (n @ np.abs(cast) + prior_votes)
+        right = right.clip(0.5, 0.999)  # no labeler is worse than a coin
     return dict(zip(names, chance.tolist(), strict=True))
 
 
