@@ -124,7 +124,7 @@ def candidate_spans(text: str, fixed: list[tuple[str, int, int]]) -> list[tuple[
 def _scan(text: str | None) -> list[dict]:
     text = text or ""
     fixed = fixed_spans(text)
-    spans = [(*s, True) for s in fixed] + [(*s, False) for s in candidate_spans(text, fixed)]
+    spans = [(*s, True) for s in fixed] + [(*s, False) for s in sorted(candidate_spans(text, fixed))]
     return [{"kind": k, "start": a, "end": b, "fixed": known, "votes": votes(k, text, a, b), "features": features(k, text, a, b)}
             for k, a, b, known in spans]
 
