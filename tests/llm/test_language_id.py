@@ -1,7 +1,5 @@
 """Language identification: held-out accuracy, odd texts and rejection."""
 
-import os
-
 import numpy as np
 from pyspark.sql import functions as F
 
