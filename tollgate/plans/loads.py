@@ -85,18 +85,6 @@ class LoadResult:
 # ---------------------------------------------------------------- local load
 
 
-def stage_by_name(lines: DataFrame, service: str) -> tuple[DataFrame, DataFrame]:
-    """(staged rows of good files with unique_row_id and filename, per-file verdicts)."""
-    parsed = lc.parse_by_name(lines, service)
-    verdicts = lc.file_verdicts(lines, parsed)
-    good = lc.good_rows(parsed, verdicts)
-    columns = lc.DECLARED[service]
-    staged = lc.typed(good, columns, keep=["file_name"])
-    staged = staged.select(local_fingerprint(service).alias("unique_row_id"),
-                           _drop_gz().alias("filename"), *[n for n, _ in columns])
-    return staged, verdicts
-
-
 def staged_lines_by_name(lines: DataFrame, service: str) -> DataFrame:
     """Every data line of the files, typed by header name and fingerprinted, with its checks.
 
@@ -132,7 +120,7 @@ def _failed_files(verdicts: DataFrame) -> list[str]:
     return failed
 
 
-def _good_part(staging: DataFrame, verdicts: DataFrame) -> DataFrame:
+def good_part(staging: DataFrame, verdicts: DataFrame) -> DataFrame:
     return staging.join(bounded_broadcast(verdicts.where("ok").select("file_name")), "file_name", "left_semi")
 
 
@@ -152,7 +140,7 @@ def load_month(spark: SparkSession, lines: DataFrame, target: str, service: str,
     staging = replace_table(staged_lines_by_name(month_lines, service), f"{target}_staging")
     verdicts = verdicts_from_staging(month_lines, staging)
     columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]] + ["pickup_date"]
-    batch = _good_part(staging, verdicts).select(*columns)
+    batch = good_part(staging, verdicts).select(*columns)
     audit = merge_insert_only(spark, batch, target, "unique_row_id", ("pickup_date",), "pickup_date")
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
@@ -199,7 +187,7 @@ def load_month_partitioned(spark: SparkSession, lines: DataFrame, target: str, s
     staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
     verdicts = verdicts_from_staging(month_lines, staging, missing_fails=False)
     columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
-    audit = merge_partitioned(spark, _good_part(staging, verdicts).select(*columns), target)
+    audit = merge_partitioned(spark, good_part(staging, verdicts).select(*columns), target)
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
     return LoadResult(month, _failed_files(verdicts), audit)
@@ -248,7 +236,7 @@ def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str =
     verdicts = verdicts_from_staging(month_lines, staging, missing_fails=by_name)
     _failed_files(verdicts)
     month_number = F.regexp_replace(F.regexp_extract("filename", MONTH, 1), "-", "").cast("int")
-    staged = _good_part(staging, verdicts).withColumn("__file_month", month_number)
+    staged = good_part(staging, verdicts).withColumn("__file_month", month_number)
     # Earliest month holding each fingerprint; only that month's copies go in.
     first = staged.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
     columns = ["unique_row_id", "filename", *[n for n, _ in declared], "pickup_date"]
@@ -329,7 +317,7 @@ def notebook_load(spark: SparkSession, lines: DataFrame, table: str, month: str
     staging = replace_table(_checked_lines(lc.with_layout(data, lc.header_layout(headers, columns)), columns), f"{table}_staging")
     verdicts = verdicts_from_staging(month_lines, staging)
     _failed_files(verdicts)
-    out = append_chunks(_good_part(staging, verdicts).select(*[n for n, _ in columns]), table, chunk_rows)
+    out = append_chunks(good_part(staging, verdicts).select(*[n for n, _ in columns]), table, chunk_rows)
     log.info("yellow %s: %d rows in %s", month, out.count(), table)
     return out
 
@@ -393,7 +381,7 @@ def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service:
     staging = replace_table(_checked_lines(lc.with_layout(data, layout), columns), f"{out_dir}_staging")
     verdicts = verdicts_from_staging(service_lines, staging)
     _failed_files(verdicts)
-    rows = _good_part(staging, verdicts).withColumn("file_month", month).drop("file_name", "line_bad", "missing_columns")
+    rows = good_part(staging, verdicts).withColumn("file_month", month).drop("file_name", "line_bad", "missing_columns")
     (rows.hint("rebalance", "file_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_month").parquet(out_dir))
     return sorted(r.month for r in verdicts.where("ok").select(month.alias("month")).distinct().collect())

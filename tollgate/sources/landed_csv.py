@@ -204,31 +204,5 @@ def parse_by_position(lines: DataFrame, service: str) -> DataFrame:
     return parsed.withColumn("__line_bad", F.col("__bad_column").isNotNull())
 
 
-def file_verdicts(lines: DataFrame, parsed: DataFrame, missing_fails: bool = True) -> DataFrame:
-    """One row per file: file_name, data_lines, bad_lines, missing (declared names absent), ok.
-
-    Files with only a header (or nothing but empty lines) are good and empty.
-    """
-    per_file = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if("__line_bad").alias("bad_lines"),
-        *([F.max("__missing").alias("missing")] if "__missing" in parsed.columns else []))
-    files = lines.select("file_name").distinct()
-    out = files.join(per_file, "file_name", "left").fillna(0, ["data_lines", "bad_lines"])
-    if "missing" not in out.columns:
-        out = out.withColumn("missing", F.lit(0))
-    out = out.fillna(0, ["missing"])
-    ok = F.col("bad_lines") == 0
-    if missing_fails:
-        ok = ok & (F.col("missing") == 0)
-    return out.withColumn("ok", ok)
-
-
-def good_rows(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Parsed lines of files that have no bad line."""
-    good = verdicts.where("ok").select("file_name")
-    return parsed.join(bounded_broadcast(good), "file_name", "left_semi")
-
-
 def with_file_parts(df: DataFrame, name_col: str = "file_name") -> DataFrame:
     return df.withColumns({"service": service_of(name_col), "file_month": file_month(name_col)})

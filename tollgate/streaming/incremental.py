@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tollgate.operators.dedup import dedup_min
 from tollgate.operators.joins import bounded_broadcast
 from tollgate.operators.sinks import partition_filter, read_table_or_none
-from tollgate.plans.loads import stage_by_name
+from tollgate.plans.loads import good_part, staged_lines_by_name, verdicts_from_staging
 from tollgate.plans.marts import FACT_COLUMNS, TRIP_KEY, TRIP_MINIMA, label_trips, staged_trips
 from tollgate.session import run_folder
 from tollgate.sources import landed_csv as lc
@@ -100,10 +100,11 @@ def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFram
     if files.isEmpty():
         return
     file_lines = lines.join(bounded_broadcast(files.select("file_name")), "file_name", "left_semi")
-    staged, verdicts = stage_by_name(file_lines, service)
-    staged = (staged.join(bounded_broadcast(files.select(F.col("file_name").alias("__f"), "__order")),
-                          F.regexp_replace(F.col("__f"), r"\.gz$", "") == F.col("filename")).drop("__f")
-              .withColumn("pickup_date", F.to_date(lc.pickup_column(service))))
+    # Parse once, with each line's checks; verdicts and rows both read the result.
+    parsed = staged_lines_by_name(file_lines, service).checkpoint(eager=True)
+    verdicts = verdicts_from_staging(file_lines, parsed)
+    arrived = bounded_broadcast(files.select(F.regexp_replace("file_name", r"\.gz$", "").alias("filename"), "__order"))
+    staged = good_part(parsed, verdicts).drop("file_name", "line_bad", "missing_columns").join(arrived, "filename")
     staged = staged.checkpoint(eager=True)
     prior = _before(spark, target, batch_id)
     if prior is not None:
