@@ -5,7 +5,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from tollgate.llm import repeated_spans
 
@@ -81,6 +83,27 @@ def test_removal_matches_plain_lookup(spark, monkeypatch, bucket):
     assert sorted(repr((r.doc_id, r.n_bytes, hashlib.md5(r.kept).hexdigest(), r.n_spans)) for r in got) == expected
 
 
+def test_a_frequent_line_in_changing_surroundings_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", 4000)
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    line, long_line = text(60), text(SPAN - 4)
+    texts = [text(250) + rng.choice((line, long_line)) + text(250) for _ in range(600)]
+    texts += [texts[k][150:-150] + text(30) for k in range(0, 600, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_spans.without_repeated_spans(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == plain_removal([t.encode() for t in texts])
+
+    def bucket_size(table):
+        size = sum(len(zstandard.ZstdDecompressor().decompress(t)) for t in table["text"].to_pylist())
+        return pa.table({"id": [size], "hash": pa.array([0], pa.int32()), "start": [0], "stop": [0]})
+
+    monkeypatch.setattr(repeated_spans, "_bucket_repeats", bucket_size)
+    rows = docs.selectExpr("doc_id as id", "hash(text) as hash", "cast(text as binary) as data")
+    sizes = [r.id for r in repeated_spans.repeated_stretches(rows).collect()]
+    assert max(sizes) < 5 * sum(sizes) / len(sizes)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_spans.without_repeated_spans(docs).count() == 0

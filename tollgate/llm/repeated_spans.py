@@ -10,7 +10,9 @@ each span belongs to exactly one anchor. The steps:
 
 1. Each text is cut into its anchors' contexts: the spans around an anchor, as one
    stretch of text. Equal contexts of a batch are collapsed.
-2. Splitters sampled from all texts deal the suffixes out by their leading bytes.
+2. Splitters sampled from all texts deal the suffixes out by their leading bytes. Where too many
+   different contexts share those, as around a frequent line, a context is divided into runs of
+   spans, which are dealt out by all the bytes that the spans of a run have in common.
 3. Each bucket sorts its suffixes by multikey quicksort, eight bytes at a time, until the
    leading bytes set them apart. Most text ends here, as nothing else starts like it.
 4. Where neighbours share their leading bytes, their spans are compared, and each context
@@ -22,8 +24,10 @@ Texts travel compressed, once to the buckets and once to join the results.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -43,6 +47,7 @@ BATCH_BYTES = 1 << 24  # text whose contexts are collapsed together
 BUCKET_BYTES = 1 << 22  # text whose suffixes fill a bucket
 SAMPLED_TEXTS = 2000
 SAMPLED_ANCHORS = 50  # of each sampled text
+SAMPLED_OF_BUCKET = 16  # anchors for each bucket, at least, however many buckets there are
 
 
 def _words(data: bytes, start: int, size: int) -> np.ndarray:
@@ -73,11 +78,44 @@ def contexts(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
         yield start + first, start + last + SPAN, start + anchors[first]
 
 
+def runs_of_spans(text: bytes, anchor: int, crowded: set[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
+    """Start, end, first shared place and shared bytes of the runs into which a context is divided.
+
+    A run holds the spans that start within certain distances before the anchor, so all of them hold
+    the bytes in between. Runs whose shared bytes are crowded are halved, down to single spans. Equal
+    spans always come to runs with the same shared bytes.
+    """
+    distances = [(0, GRAMS - 1)]
+    while distances:
+        near, far = distances.pop()
+        first, last = max(anchor - far, 0), min(anchor - near, len(text) - SPAN)
+        if first > last:
+            continue
+        shared = text[anchor - near:anchor - far + SPAN]
+        if near < far and shared in crowded:
+            middle = (near + far) // 2
+            distances += [(near, middle), (middle + 1, far)]
+        else:
+            yield first, last + SPAN, anchor - near, shared
+
+
+def crowded_bytes(sampled: set[tuple[bytes, int]], most: int) -> set[bytes]:
+    """The shared bytes under which more than ``most`` different runs of the sampled contexts would meet."""
+    crowded: set[bytes] = set()
+    while True:
+        runs = {(shared, text[a:b]) for text, anchor in sampled for a, b, _, shared in runs_of_spans(text, anchor, crowded)}
+        more = {shared for shared, n in Counter(shared for shared, _ in runs).items() if n > most and len(shared) < SPAN}
+        if not more:
+            return crowded
+        crowded |= more
+
+
 class _Packer:
     """Collapses equal contexts and packs them by bucket."""
 
-    def __init__(self, splitters: list[bytes]) -> None:
+    def __init__(self, splitters: list[bytes], crowded: set[bytes]) -> None:
         self.splitters = splitters
+        self.crowded = crowded
         self.seen: dict[bytes, list] = {}
         self.size = 0
 
@@ -90,9 +128,16 @@ class _Packer:
     def packed(self, ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         """One row for each bucket: the contexts as compressed text and their numbers as arrays."""
         buckets: dict[int, list] = {}
+        divided: dict[tuple[bytes, bytes], list] = {}
         for text, found in self.seen.items():
             lead = text[found[0]:found[0] + LEAD]
-            buckets.setdefault(bisect_right(self.splitters, lead), []).append((text, found))
+            if lead in self.crowded:
+                for a, b, place, shared in runs_of_spans(text, found[0], self.crowded):
+                    divided.setdefault((shared, text[a:b]), [place - a]).extend((k, start + a) for k, start in found[1:])
+            else:
+                buckets.setdefault(bisect_right(self.splitters, lead), []).append((text, found))
+        for (shared, text), found in divided.items():
+            buckets.setdefault(crc32(shared) % (len(self.splitters) + 1), []).append((text, found))
         rows, pack = [], zstandard.ZstdCompressor(level=1).compress
         for bucket, held in buckets.items():
             places = np.array([p for _, found in held for p in found[1:]], np.int64)
@@ -219,23 +264,41 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
 
     ``texts`` has id (long), hash (int) and data (binary), none NULL; rows equal in both id and hash share their results.
     """
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.greatest(F.lit(texts.count() // SAMPLED_TEXTS), F.lit(1))) == 0)
+    size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.octet_length("data")).alias("bytes")).first()
+    total = size.bytes or 0
+    buckets = total // BUCKET_BYTES + 1
+    # A context begins about every half span.
+    of_text = min(SAMPLED_ANCHORS, 2 * total // (GRAMS * max(size.texts, 1)) + 1)
+    wanted = max(SAMPLED_TEXTS, buckets * SAMPLED_OF_BUCKET // of_text)
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(max(size.texts // wanted, 1))) == 0).select("data")
+
+    def sampled_contexts(data: bytes) -> Iterator[tuple[bytes, int]]:
+        found = [np.concatenate(c) for c in zip(*contexts(data), strict=True)]
+        for a, b, anchor in zip(*[c[::len(c) // SAMPLED_ANCHORS + 1].tolist() for c in found], strict=True):
+            yield data[a:b], anchor - a
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for data in batch.column(0).to_pylist():
-                places = np.concatenate([np.zeros(0, np.int64), *[anchors for _, _, anchors in contexts(data)]])
-                found += [data[p:p + LEAD] for p in places[::len(places) // SAMPLED_ANCHORS + 1].tolist()]
+            found = [text[at:at + LEAD] for data in batch.column(0).to_pylist() for text, at in sampled_contexts(data)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["lead"])
 
-    total = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
-    sampled = sorted(bytes(r.lead) for r in sample.select("data").mapInArrow(leads, "lead binary").collect())
+    sampled = sorted(bytes(r.lead) for r in sample.mapInArrow(leads, "lead binary").collect())
+    most = max(len(sampled) // buckets, SAMPLED_OF_BUCKET)
+    frequent = {lead for lead, n in Counter(sampled).items() if n > most}
+
+    def around_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {c for data in batch.column(0).to_pylist() for c in sampled_contexts(data) if c[0][c[1]:c[1] + LEAD] in frequent}
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in found], pa.binary()), pa.array([at for _, at in found], pa.int32())],
+                                             names=["text", "anchor"])
+
+    around = sample.mapInArrow(around_frequent, "text binary, anchor int").collect() if frequent else []
+    crowded = crowded_bytes({(bytes(r.text), r.anchor) for r in around}, most)
+    sampled = [lead for lead in sampled if lead not in crowded]
     splitters = sorted({sampled[k * len(sampled) // buckets] for k in range(1, buckets)}) if sampled else []
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(splitters)
+        packer = _Packer(splitters, crowded)
         for batch in batches:
             ids, hashes = batch.column("id").to_numpy(), batch.column("hash").to_numpy()
             for k, data in enumerate(batch.column("data")):
