@@ -24,6 +24,15 @@ def test_held_out_accuracy(spark, sf001):
     assert rows.accepted.mean() > 0.99
 
 
+def test_untaught_languages_are_rejected(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    for left_out in ("de", "en", "fr"):
+        model = language_id.learn_languages(docs.where(F.col("lang") != left_out))
+        found = docs.where(F.length("text") > 500).withColumn("ok", language_id.identify_language("text", model)["accepted"])
+        share = {r.taught: r.ok for r in found.groupBy((F.col("lang") != left_out).alias("taught")).agg(F.avg(F.col("ok").cast("int")).alias("ok")).collect()}
+        assert share[False] < 0.05 and share[True] > 0.99, (left_out, share)
+
+
 def test_odd_texts_and_rejection(spark):
     latin = [("the cat and the dog went to the house " * 3, "en"), ("der Hund und die Katze sind im Haus " * 3, "de")] * 20
     labelled = spark.createDataFrame([*latin, (None, "en"), ("no label", None), ("123", "de")], "text string, lang string")

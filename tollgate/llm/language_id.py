@@ -4,7 +4,7 @@ A text becomes a normalised TF-IDF vector of its hashed character n-grams (runs
 letters; everything else counts as one gap). Each language has several
 centroids, found by clustering its labelled texts, so that different kinds
 of text in one language keep their own centre. A text gets the language of the nearest
-centroid by cosine, and is rejected when it is much farther from it than any labelled text was.
+centroid by cosine, and is rejected when it is much farther from it than labelled texts of its length are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ FEATURES = 1 << FEATURE_BITS
 LONGEST_GRAM = 3
 CHARS_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 256
+LENGTHS = FEATURE_BITS + 1  # classes of texts by their number of different n-grams, each twice the one before
+FAR_SHARE = 0.05  # of a language's labelled texts of one length that lie farther out than the cosine its limit is set from
 UNKNOWN = "und"
 
 
@@ -58,7 +60,7 @@ def gram_counts(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their language and the least cosine at which each accepts a text."""
+    """Centroids with their language and the least cosine at which each accepts a text, by the text's length."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -71,8 +73,28 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length class of each text, from its counts or its vector."""
+    return np.log2(np.maximum(np.count_nonzero(vectors, axis=1), 1)).astype(np.int64)
+
+
+def usual_cosines(cosines: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each length class the cosine that nearly all labelled texts of that length reach.
+
+    The cosine to a centre grows with the root of a text's length at most, which gives the limits of
+    shorter texts where hardly any are labelled. Longer ones than any labelled take the longest's.
+    """
+    members = np.bincount(lengths, minlength=LENGTHS)
+    enough = np.flatnonzero(members >= max(1, len(lengths) / 100))
+    found = np.zeros(LENGTHS)
+    found[enough[-1]:] = np.quantile(cosines[lengths == enough[-1]], FAR_SHARE)
+    for k in range(enough[-1] - 1, -1, -1):
+        found[k] = np.quantile(cosines[lengths == k], FAR_SHARE) if k in enough else found[k + 1] / np.sqrt(2)
+    return found
+
+
 def _cluster(vectors: np.ndarray, clusters: int, steps: int = 15) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from centres far apart; the centroids and each one's least cosine to its members."""
+    """Spherical k-means from centres far apart; the centroids and each member's cosine to its nearest."""
     centres = [vectors.mean(axis=0)]
     nearest = np.full(len(vectors), -1.0, np.float32)
     for _ in range(min(clusters, len(vectors))):
@@ -84,9 +106,7 @@ def _cluster(vectors: np.ndarray, clusters: int, steps: int = 15) -> tuple[np.nd
         centres = np.array([vectors[own == k].mean(axis=0) for k in np.unique(own)])
         centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     cosines = vectors @ centres.T
-    own = np.argmax(cosines, axis=1)
-    used = np.unique(own)
-    return centres[used], np.array([cosines[own == k, k].min() for k in used])
+    return centres[np.unique(np.argmax(cosines, axis=1))], cosines.max(axis=1)
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", clusters: int = 4,
@@ -95,8 +115,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     Document frequencies cover all labelled rows. The centroids are clustered
     from about ``texts_per_language`` rows of each language, chosen by a hash of
-    the text. A centroid accepts texts down to ``slack`` times the least cosine
-    it has to its own labelled texts. Without labelled rows the model knows no
+    the text. A centroid accepts texts down to ``slack`` times the cosine that its
+    language's labelled texts of the same length usually have. Without labelled rows the model knows no
     language and rejects everything.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
@@ -129,15 +149,16 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     def centroids(frame: pd.DataFrame) -> pd.DataFrame:
         # In a fixed order, so that the clusters don't depend on how rows arrive.
-        found, least = _cluster(np.array([np.frombuffer(v, np.float32) for v in sorted(frame["vector"])]), clusters)
+        members = np.array([np.frombuffer(v, np.float32) for v in sorted(frame["vector"])])
+        found, cosines = _cluster(members, clusters)
         return pd.DataFrame({"lang": frame["lang"].iloc[0], "vector": [v.astype(np.float32).tobytes() for v in found],
-                             "least": least.astype(float)})
+                             "usual": [usual_cosines(cosines, _lengths(members))] * len(found)})
 
     learned = (sample.mapInPandas(vectors, "lang string, vector binary").groupBy("lang")
-               .applyInPandas(centroids, "lang string, vector binary, least double")
+               .applyInPandas(centroids, "lang string, vector binary, usual array<double>")
                .orderBy("lang", "vector").collect())  # a few rows for each language
     return LanguageModel(idf, np.array([np.frombuffer(r.vector, np.float32) for r in learned]).reshape(-1, FEATURES),
-                         tuple(r.lang for r in learned), slack * np.array([r.least for r in learned]))
+                         tuple(r.lang for r in learned), slack * np.array([r.usual for r in learned]).reshape(-1, LENGTHS))
 
 
 def identify_language(text: str | Column, model: LanguageModel) -> Column:
@@ -155,7 +176,7 @@ def identify_language(text: str | Column, model: LanguageModel) -> Column:
             cosines = _vectors(counts, model.idf) @ model.centroids.T if model.languages else np.zeros((len(counts), 1))
             best = np.argmax(cosines, axis=1)
             score = np.where(lettered, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0).astype(float)
-            floor = model.accepts_from[best] if model.languages else 0
+            floor = model.accepts_from[best, _lengths(counts)] if model.languages else 0
             parts.append(pd.DataFrame({
                 "lang": [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)],
                 "score": score, "accepted": lettered & (score >= floor)}))
