@@ -28,6 +28,25 @@ def test_word_hashes_follow_words(monkeypatch):
     assert len(words.shingle_hashes("a b c d", 5)) == len(words.shingle_hashes(None, 5)) == 0
 
 
+def test_hashes_follow_characters_of_unspaced_scripts(monkeypatch):
+    text = "abc日本x 語。ภาษาไทย, カタカナ 42 the"
+    names = words.WORD_OR_CHARACTER.findall(text)
+    hashes = words.word_hashes(text, cut_unspaced=True)
+    assert names[:5] == ["abc", "日", "本", "x", "語"]
+    assert [words.word_hashes(n)[0] for n in names] == hashes.tolist()
+    monkeypatch.setattr(words, "CHARS_AT_ONCE", 3)
+    assert (words.word_hashes(text, cut_unspaced=True) == hashes).all()
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    items = spark.createDataFrame([(1, "Capital of France?"), (2, "法国的首都是哪里"), (3, "Paris"), (4, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "what is the capital of France, then"), (2, "问题：法国的首都是哪里？答案"), (3, "the capital, France"),
+                                  (4, "in paris."), (5, "parish")], "doc_id long, text string")
+    found = decontamination.contaminated_documents(docs, items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0), (4, 3, 1.0)]
+    assert sorted(r.doc_id for r in decontamination.without_test_items(docs, items).collect()) == [3, 5]
+
+
 def test_sketches_never_miss():
     for n in range(1, 400):
         for threshold in (0.5, 0.8, 1.0):

@@ -1,7 +1,8 @@
 """Benchmark decontamination: finding short test items inside long documents.
 
 An item is contained in a document when at least ``threshold`` of its distinct
-word shingles occur there, wherever they stand. Comparing whole sets by MinHash
+word shingles occur there, wherever they stand. An item of fewer words than a shingle is
+one shingle of its own length, and in scripts without spaces each character counts as a word. Comparing whole sets by MinHash
 fails here, as a document is many times larger than an item, so the
 search is for containment and partitioned by the items' size: items of
 similar shingle counts share one sketch length, long enough that a document which
@@ -23,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.words import WORD, shingle_hashes
+from tollgate.llm.words import WORD_OR_CHARACTER, run_hashes, word_hashes
 from tollgate.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -32,8 +33,7 @@ CHARS_PER_BLOCK = 1 << 25  # of benchmark text that is sent to the executors at
 FILTER_BITS = 20
 
 
-def _shingles(text: str, size: int) -> Iterator[tuple[str, ...]]:
-    words = WORD.findall(text.lower())
+def _shingles(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
     return zip(*[words[k:] for k in range(size)], strict=False)
 
 
@@ -55,23 +55,26 @@ class ItemIndex:
     shingles: list[frozenset[tuple[str, ...]]]
     hashes: np.ndarray  # sorted sketch hashes
     owners: np.ndarray  # the item of each hash
-    size: int
+    sizes: tuple[int, ...]  # the lengths of shingles among the items
     threshold: float
 
     @classmethod
     def build(cls, items: list[tuple], size: int, threshold: float) -> ItemIndex:
-        ids, sets, hashes, owners = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        ids, sets, hashes, owners, sizes = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
         for item_id, text in items:
-            smallest = np.unique(shingle_hashes(text, size))
-            if len(smallest):
+            words = word_hashes(text, cut_unspaced=True)
+            if len(words):
+                own_size = min(size, len(words))
+                sizes.add(own_size)
+                smallest = np.unique(run_hashes(words, own_size))
                 smallest = smallest[:sketch_length(len(smallest), threshold)]
                 hashes.append(smallest)
                 owners.append(np.full(len(smallest), len(ids)))
                 ids.append(item_id)
-                sets.append(frozenset(_shingles(text, size)))
+                sets.append(frozenset(_shingles(WORD_OR_CHARACTER.findall(text.lower()), own_size)))
         hashes, owners = np.concatenate(hashes), np.concatenate(owners)
         order = np.argsort(hashes, kind="stable")
-        return cls(ids, sets, hashes[order], owners[order], size, threshold)
+        return cls(ids, sets, hashes[order], owners[order], tuple(sorted(sizes)), threshold)
 
     def filter(self) -> np.ndarray:
         """For each leading part of a hash whether a sketch hash has it."""
@@ -81,7 +84,8 @@ class ItemIndex:
 
     def search(self, text: str | None, table: np.ndarray) -> list[tuple]:
         """The ids of the items that the text contains, each with its share of shingles found."""
-        hashes = shingle_hashes(text, self.size)
+        words = word_hashes(text, cut_unspaced=True)
+        hashes = np.concatenate([np.zeros(0, np.uint64), *[run_hashes(words, size) for size in self.sizes]])
         hashes = np.unique(hashes[table[hashes >> np.uint64(64 - FILTER_BITS)]])
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
         candidates = {int(k) for a, b in zip(low, high, strict=True) for k in self.owners[a:b]}
@@ -92,7 +96,8 @@ class ItemIndex:
             for shingle in self.shingles[k]:
                 wanted[shingle].append(k)
         found = dict.fromkeys(candidates, 0)
-        for shingle in {s for s in _shingles(text, self.size) if s in wanted}:
+        written = WORD_OR_CHARACTER.findall(text.lower())
+        for shingle in {s for size in self.sizes for s in _shingles(written, size) if s in wanted}:
             for k in wanted[shingle]:
                 found[k] += 1
         shares = {k: n / len(self.shingles[k]) for k, n in found.items()}
@@ -103,7 +108,7 @@ def item_indexes(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
                  shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> list[ItemIndex]:
     """The test items in blocks of about ``CHARS_PER_BLOCK`` characters, each small enough to broadcast.
 
-    NULL texts and items of fewer words than a shingle cannot be found and are left out.
+    NULL texts and items without a word cannot be found and are left out.
     """
     items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
