@@ -78,6 +78,7 @@ class MultiIndex:
         cell = codes[0] * len(books[1]) + codes[1]
         order = np.argsort(cell, kind="stable")
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
+        self.light, self.longest = self.vectors.astype(np.float32), float(np.linalg.norm(vectors, axis=1).max(initial=0))
         self.ends = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1))
 
     def cells(self, anchor: np.ndarray) -> Iterator[tuple[float, int, int]]:
@@ -109,23 +110,29 @@ class MultiIndex:
         scores come first, then smaller ids.
         """
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in wanted]
-        slack = 1e-9 * (1 + float(np.abs(anchor).sum()) * float(np.abs(self.vectors).max(initial=0)))
-        waiting, size, open_ = [], 0, list(range(len(wanted)))
+        reach = float(np.linalg.norm(anchor)) * self.longest
+        # Whole numbers below 2**24 are exact in 32 bits, and no partial sum of a score exceeds the reach.
+        vectors = self.light if reach < 1 << 24 else self.vectors
+        anchor_row = anchor.astype(vectors.dtype)
+        waiting, size, at_once, open_ = [], 0, ROWS_AT_ONCE, list(range(len(wanted)))
         cells = self.cells(anchor)
         while open_:
             bound, low, high = next(cells, (-np.inf, 0, 0))
-            if size >= ROWS_AT_ONCE or bound == -np.inf:
+            if size >= at_once or bound == -np.inf:
                 rows = np.concatenate([np.arange(a, b) for a, b in waiting]) if waiting else np.zeros(0, int)
-                scores = np.rint(self.vectors[rows] @ anchor).astype(np.int64)
+                scores = np.rint(vectors[rows] @ anchor_row).astype(np.int64)
+                ids, labels = self.ids[rows], self.labels[rows]
                 for k in open_:
                     count, allowed = wanted[k]
-                    own = allowed(self.ids[rows], self.labels[rows], scores)
-                    all_scores, all_ids = np.r_[found[k][0], scores[own]], np.r_[found[k][1], self.ids[rows][own]]
+                    own = np.flatnonzero(allowed(ids, labels, scores))
+                    if len(own) > count:  # rows below the last place can't stay
+                        own = own[scores[own] >= np.partition(scores[own], -count)[-count]]
+                    all_scores, all_ids = np.r_[found[k][0], scores[own]], np.r_[found[k][1], ids[own]]
                     first = np.lexsort((all_ids, -all_scores))[:count]
                     found[k] = all_scores[first], all_ids[first]
                 # A full list is certain once its last score lies above every bound that is left.
-                open_ = [k for k in open_ if bound > -np.inf and (len(found[k][0]) < wanted[k][0] or found[k][0][-1] <= bound + slack)]
-                waiting, size = [], 0
+                open_ = [k for k in open_ if bound > -np.inf and (len(found[k][0]) < wanted[k][0] or found[k][0][-1] <= bound + 1e-9 * (1 + reach))]
+                waiting, size, at_once = [], 0, 4 * at_once
             waiting.append((low, high))
             size += high - low
         return found
@@ -200,9 +207,10 @@ def hard_negatives(rows: DataFrame, folder: str, id_col: str = "vec_id", vector_
         return spark.createDataFrame([], schema)
     sample = stored.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()
     books = fit_codebooks(_column_vectors(sample, "vector", max(2, width)))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(ceil(total / SHARD_ROWS), min(tasks, ceil(total / 4096)))
-    groups = ceil(total / anchor_step / GROUP_ANCHORS)
+    # Small tables are cut further, so that all tasks have work.
+    tasks, expected = int(spark.conf.get("spark.sql.shuffle.partitions")), total / anchor_step
+    groups = max(ceil(expected / GROUP_ANCHORS), min(4, ceil(expected / 256)))
+    shards = max(ceil(total / SHARD_ROWS), min(ceil(tasks / groups), ceil(total / 4096)))
     anchors = spark.read.parquet(f"{folder}/vectors").where(F.col("id") % anchor_step == 0)
 
     def same_label(key, label, scores):
