@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
-from tollgate.llm.words import mixed, run_hashes
+from tollgate.llm.words import in_parts, mixed, run_hashes
 from tollgate.operators.joins import bounded_broadcast
 from tollgate.session import run_folder
 from tollgate.sources.tables import read_table
@@ -156,7 +156,7 @@ def _stored_sets(docs: DataFrame, folder: str, id_col: str, text_col: str, size:
     kind = docs.schema[id_col].dataType.simpleString()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = ngram_sets(batch.column("text").to_pylist(), size)
             full = [k for k, s in enumerate(sets) if len(s)]
             leads = [None] * len(sets)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.words import mixed
+from tollgate.llm.words import in_parts, mixed
 
 TURNS = 3  # how often a run holds its period at least; the scales are laid out for it
 MIN_WORDS = 24
@@ -194,7 +194,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     fields = f"id {schema['id'].dataType.simpleString()}, runs {RUNS}, strongest struct<start: long, length: long, period: long>, collapsed string"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [(t or b"").split() for t in batch.column("text").to_pylist()]
             runs = runs_of_texts(texts, min_words)
             named = [[dict(zip(("start", "length", "period"), r, strict=True)) for r in own] for own in runs]

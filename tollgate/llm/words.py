@@ -10,8 +10,11 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 
 CHARS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 22
 WORD = re.compile(r"[^\W_]+")
 # Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF),
@@ -89,3 +92,15 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         hashes = hashes * np.uint64(_BASE) + words[k:k + count]
     return mixed(hashes)
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose binary ``column`` holds about ``BYTES_AT_ONCE`` bytes, one row at least."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+            yield batch.slice(at, end - at)
+            at = end
