@@ -38,6 +38,7 @@ TURNS = (0, 4, 12, ORDERS)  # the orders of each turn lie between two of these
 TREE_SETS = 4096  # sets of one tree; larger groups are cut into parts
 SEGMENT = 64  # n-grams of a node at most
 NGRAMS_AT_ONCE = 1 << 16
+MOST_BROADCAST = 500_000  # rows of the list of sets to join
 
 
 def ngram_sets(texts: list[bytes | None], size: int = 5) -> list[np.ndarray]:
@@ -191,15 +192,19 @@ def _joined_pieces(pieces: DataFrame, percent: int) -> DataFrame:
     return pieces.repartition("lead", "piece").sortWithinPartitions("lead", "piece").mapInArrow(link, "a long, b long")
 
 
-def _turn(stored: DataFrame, sets: DataFrame, orders: tuple[int, int], last: bool, percent: int) -> DataFrame:
-    """a, b: new links between sets that share leading n-grams under the given orders.
+def _shared_leads(distinct: DataFrame) -> DataFrame:
+    """order, lead and row of every set that shares a lead with another one."""
+    dealt = distinct.select("row", F.posexplode("leads").alias("order", "lead")).repartition("lead")
+    return dealt.join(dealt.groupBy("lead").count().where("count > 1"), "lead", "left_semi")
 
-    ``sets`` has row, leads and component. Groups beyond ``TREE_SETS`` are cut into parts, each joined with the group's first
-    set. The last turn compares every two parts of groups that are still not one component.
+
+def _pieces(shared: DataFrame, orders: tuple[int, int], last: bool) -> DataFrame:
+    """lead, piece, row and component: the sets to join, for leads whose sets aren't one component yet.
+
+    Groups beyond ``TREE_SETS`` are cut into parts, each joined with the group's first set. The last turn compares every two
+    parts of groups that are still not one component.
     """
-    low, high = (0, ORDERS) if last else orders
-    dealt = (sets.select("row", "component", F.posexplode(F.slice("leads", low + 1, high - low)).alias("order", "lead"))
-             .repartition("lead"))
+    dealt = shared if last else shared.where(F.col("order").between(orders[0], orders[1] - 1))
     groups = (dealt.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("hub"), F.min("order").alias("order"),
                                         F.sum(F.xxhash64("row").cast("decimal(20,0)")).alias("members"),
                                         (F.min("component") < F.max("component")).alias("apart"))
@@ -215,9 +220,7 @@ def _turn(stored: DataFrame, sets: DataFrame, orders: tuple[int, int], last: boo
         piece = F.transform(every, lambda other: F.least(part, other) * F.col("parts") + F.greatest(part, other))
     else:
         piece = F.when(F.col("row") == F.col("hub"), every).otherwise(F.array(part))
-    members = members.select("lead", "row", "component", F.explode(piece).alias("piece"))
-    needed = stored.select("row", "ngrams").join(bounded_broadcast(members.select("row").distinct()), "row", "left_semi")
-    return _joined_pieces(members.join(needed, "row"), percent)
+    return members.select("lead", "row", "component", F.explode(piece).alias("piece"))
 
 
 def similar_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -235,10 +238,14 @@ def similar_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     (stored.where("size > 0").groupBy("key").agg(F.min(F.struct("row", "leads")).alias("first"), F.min("id").alias("first_id"))
      .select("key", "first.row", "first.leads", "first_id").write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
+    _shared_leads(distinct).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     components = spark.createDataFrame([], "row long, component long")
     for turn, orders in enumerate(zip(TURNS, TURNS[1:], strict=False)):
-        sets = distinct.select("row", "leads").join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
-        _turn(stored, sets, orders, orders[1] == ORDERS, percent).write.parquet(f"{folder}/links-{turn}")
+        known = shared.join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
+        _pieces(known, orders, orders[1] == ORDERS).write.parquet(f"{folder}/pieces-{turn}")
+        pieces = bounded_broadcast(spark.read.parquet(f"{folder}/pieces-{turn}"), MOST_BROADCAST)
+        _joined_pieces(stored.select("row", "ngrams").join(pieces, "row"), percent).write.parquet(f"{folder}/links-{turn}")
         links = spark.read.parquet(f"{folder}/links-{turn}").union(components.where("row != component"))
         components = connected_components(links).toDF("row", "component")
     grouped = distinct.select("key", "row", "first_id").join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
