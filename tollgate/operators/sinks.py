@@ -9,10 +9,11 @@ behind in the table (the committer moves files only on commit).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators.joins import new_rows
@@ -67,15 +68,26 @@ def with_day(df: DataFrame, ts_col: str, day_col: str = "pickup_date") -> DataFr
     return df.withColumn(day_col, F.to_date(F.col(ts_col)))
 
 
-def write_by_day(df: DataFrame, path: str, day_col: str = "pickup_date", mode: str = "append") -> None:
-    """Write partitioned by a stored date column.
+def write_by_day(df: DataFrame, path: str, day_col: str = "pickup_date", mode: str = "append") -> int:
+    """Write partitioned by a stored date column; returns the number of rows written.
 
     Rows are clustered on the date first (a rebalance), so each task writes few
     day folders instead of one file per day per task. Adaptive execution splits
     a day that holds far more rows than the others across several tasks and
     merges small days, so a hot day does not land in one task.
     """
-    (df.hint("rebalance", day_col).write.mode(mode).partitionBy(day_col).parquet(path))
+    counted, written = counting(df.hint("rebalance", day_col))
+    counted.write.mode(mode).partitionBy(day_col).parquet(path)
+    return written()
+
+
+def counting(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df`` and a function that, once ``df`` was written, returns its number of rows.
+
+    Rows are counted by the tasks that write them, so no second job reads the table.
+    """
+    rows = Observation()
+    return df.observe(rows, F.count(F.lit(1)).alias("rows")), lambda: rows.get.get("rows", 0)
 
 
 def partition_filter(batch: DataFrame, column: str):
@@ -106,7 +118,7 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, key: str
     """Append the batch rows whose ``key`` is not yet in the table at ``path``.
 
     Existing rows are never updated or deleted, and copies inside one batch all
-    go in. Counts before and after come from the Parquet footers.
+    go in. The count before comes from the Parquet footers, the added rows are counted as they are written.
     """
     target = create_if_absent(spark, batch, path, [partition_by] if partition_by else None)
     before = target.count()
@@ -117,8 +129,9 @@ def merge_insert_only(spark: SparkSession, batch: DataFrame, path: str, key: str
             target = target.where(partition_filter(batch, partition_by))
         fresh = new_rows(batch, target, key, extra_keys)
     if partition_by:
-        write_by_day(fresh, path, partition_by, "append")
+        added = write_by_day(fresh, path, partition_by, "append")
     else:
-        fresh.write.mode("append").parquet(path)
-    after = spark.read.schema(batch.schema).parquet(path).count()
-    return MergeAudit(before, after - before, after)
+        counted, written = counting(fresh)
+        counted.write.mode("append").parquet(path)
+        added = written()
+    return MergeAudit(before, added, before + added)

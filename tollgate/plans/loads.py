@@ -113,6 +113,11 @@ def verdicts_from_staging(lines: DataFrame, staging: DataFrame, missing_fails: b
     return out.withColumn("ok", ok)
 
 
+def stored_verdicts(lines: DataFrame, staging: DataFrame, target: str, missing_fails: bool = True) -> DataFrame:
+    """The verdicts, one small row per file, written to ``<target>_verdicts``, so that a load aggregates its staging table once."""
+    return replace_table(verdicts_from_staging(lines, staging, missing_fails), f"{target}_verdicts")
+
+
 def _failed_files(verdicts: DataFrame) -> list[str]:
     failed = sorted(r.file_name for r in verdicts.where(~F.col("ok")).select("file_name").collect())
     for f in failed:
@@ -138,7 +143,7 @@ def load_month(spark: SparkSession, lines: DataFrame, target: str, service: str,
     """
     month_lines = lc.files_of(lines, service, month)
     staging = replace_table(staged_lines_by_name(month_lines, service), f"{target}_staging")
-    verdicts = verdicts_from_staging(month_lines, staging)
+    verdicts = stored_verdicts(month_lines, staging, target)
     columns = ["unique_row_id", "filename"] + [n for n, _ in lc.DECLARED[service]] + ["pickup_date"]
     batch = good_part(staging, verdicts).select(*columns)
     audit = merge_insert_only(spark, batch, target, "unique_row_id", ("pickup_date",), "pickup_date")
@@ -185,7 +190,7 @@ def load_month_partitioned(spark: SparkSession, lines: DataFrame, target: str, s
     """Stage one service-month by position (the month's temporary table) and merge it into ``target``."""
     month_lines = lc.files_of(lines, service, month)
     staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
-    verdicts = verdicts_from_staging(month_lines, staging, missing_fails=False)
+    verdicts = stored_verdicts(month_lines, staging, target, missing_fails=False)
     columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
     audit = merge_partitioned(spark, good_part(staging, verdicts).select(*columns), target)
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
@@ -223,7 +228,8 @@ def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str =
 
     Fields are bound by position, or by header name with ``by_name``, as the two monthly loads do.
 
-    The range's lines are parsed once into ``<target>_staging``. The audit, which is also
+    The range's lines are parsed once into ``<target>_staging``. Months without files are reported before anything
+    is written to the target. The audit, which is also
     logged, has a row for each month: files, failed_files, status (``missing``, ``failed`` or
     ``loaded``) and the target's rows before, added by and after its load, counted in the target itself.
     """
@@ -233,8 +239,15 @@ def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str =
     staged_lines, declared = ((staged_lines_by_name, lc.DECLARED[service]) if by_name
                               else (staged_lines_by_position, lc.positional_columns(service)))
     staging = replace_table(staged_lines(month_lines, service), f"{target}_staging")
-    verdicts = verdicts_from_staging(month_lines, staging, missing_fails=by_name)
+    verdicts = stored_verdicts(month_lines, staging, target, missing_fails=by_name)
     _failed_files(verdicts)
+    files = verdicts.groupBy(F.regexp_extract("file_name", MONTH, 1).alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("ok")).alias("failed_files"))
+    landed = {r.month: (r.files, r.failed_files) for r in files.collect()}  # one row for each month
+    wanted = [r.month for r in months.orderBy("month").collect()]
+    for month in wanted:
+        if month not in landed:
+            log.warning("%s %s: no files have landed", service, month)
     month_number = F.regexp_replace(F.regexp_extract("filename", MONTH, 1), "-", "").cast("int")
     staged = good_part(staging, verdicts).withColumn("__file_month", month_number)
     # Earliest month holding each fingerprint; only that month's copies go in.
@@ -249,16 +262,14 @@ def backfill(spark: SparkSession, lines: DataFrame, target: str, service: str =
     write_by_day(fresh, target, "pickup_date", "append")
     table = spark.read.schema(held.schema).parquet(target)
 
-    files = verdicts.groupBy(F.regexp_extract("file_name", MONTH, 1).alias("month")).agg(
-        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("ok")).alias("failed_files"))
-    earlier = spark.createDataFrame([(r.month, r.n) for r in before], "month string, held bigint")
-    counted = (months.join(files, "month", "left").join(_rows_by_month(table), "month", "left").join(earlier, "month", "left")
-               .fillna(0, ["files", "failed_files", "n", "held"]).orderBy("month").collect())  # one row for each month
-    rows, total = [], sum(r.n for r in before)
-    for r in counted:
-        status = "missing" if r.files == 0 else "failed" if r.failed_files == r.files else "loaded"
-        rows.append((r.month, r.files, r.failed_files, status, total, r.n - r.held, total + r.n - r.held))
-        total = rows[-1][-1]
+    earlier, now = ({r.month: r.n for r in rows} for rows in (before, _rows_by_month(table).collect()))
+    rows, total = [], sum(earlier.values())
+    for month in wanted:
+        n_files, n_failed = landed.get(month, (0, 0))
+        status = "missing" if n_files == 0 else "failed" if n_failed == n_files else "loaded"
+        added = now.get(month, 0) - earlier.get(month, 0)
+        rows.append((month, n_files, n_failed, status, total, added, total + added))
+        total += added
         log.info("%s %s: %d files, %d failed, %s; rows before %d, added %d, after %d", service, *rows[-1])
     return BackfillResult(table, spark.createDataFrame(rows, "month string, files bigint, failed_files bigint, status string, "
                                                              "rows_before bigint, rows_added bigint, rows_after bigint"))
@@ -315,7 +326,7 @@ def notebook_load(spark: SparkSession, lines: DataFrame, table: str, month: str
     headers, data = lc.split_lines(month_lines)
     columns = notebook_columns()
     staging = replace_table(_checked_lines(lc.with_layout(data, lc.header_layout(headers, columns)), columns), f"{table}_staging")
-    verdicts = verdicts_from_staging(month_lines, staging)
+    verdicts = stored_verdicts(month_lines, staging, table)
     _failed_files(verdicts)
     out = append_chunks(good_part(staging, verdicts).select(*[n for n, _ in columns]), table, chunk_rows)
     log.info("yellow %s: %d rows in %s", month, out.count(), table)
@@ -379,7 +390,7 @@ def convert_months(spark: SparkSession, lines: DataFrame, out_dir: str, service:
     layout = lc.header_layout(headers, columns, required=[n for n, _ in lc.DECLARED[service]])
     # Parse once into staging, with each line's checks; verdicts and the conversion read it.
     staging = replace_table(_checked_lines(lc.with_layout(data, layout), columns), f"{out_dir}_staging")
-    verdicts = verdicts_from_staging(service_lines, staging)
+    verdicts = stored_verdicts(service_lines, staging, out_dir)
     _failed_files(verdicts)
     rows = good_part(staging, verdicts).withColumn("file_month", month).drop("file_name", "line_bad", "missing_columns")
     (rows.hint("rebalance", "file_month").write.mode("overwrite")
@@ -510,7 +521,8 @@ LOAD_MONTH_PARTITIONED_SQL = load_month_partitioned_sql()
 BACKFILL_MONTHS_SQL = backfill_sql()
 
 
-def _by_name_rows_sql(service: str) -> str:
+def by_name_rows_sql(service: str, last: str = "file_name") -> str:
+    """Keyed rows of all good files of a service, with ``last`` (file_name or file_month) as the last column."""
     pickup, dropoff = lc.pickup_column(service), lc.dropoff_column(service)
     names = ", ".join(n for n, _ in lc.DECLARED[service])
     key = (f"md5(concat(coalesce(VendorID, ''), coalesce(strftime({pickup}, '%Y-%m-%d %H:%M:%S'), ''), "
@@ -518,7 +530,7 @@ def _by_name_rows_sql(service: str) -> str:
            f"coalesce(DOLocationID, ''), coalesce(CAST(fare_amount AS VARCHAR), ''), "
            f"coalesce(CAST(trip_distance AS VARCHAR), '')))")
     return (f"SELECT {key} AS unique_row_id, regexp_replace(file_name, '\\.gz$', '') AS filename, {names}, "
-            f"file_name FROM {_typed_sql(service, _pattern(service, ''), True)}")
+            f"{last} FROM {_typed_sql(service, _pattern(service, ''), True)}")
 
 
 def catch_up_sql(service: str = "yellow") -> str:
@@ -527,7 +539,7 @@ def catch_up_sql(service: str = "yellow") -> str:
     return f"""
 WITH f AS (SELECT file_name, row_number() OVER (ORDER BY min(landed_at), min(arrival_id)) AS ord
            FROM landed_files WHERE service = '{service}' GROUP BY file_name),
-r AS (SELECT r.*, f.ord FROM ({_by_name_rows_sql(service)}) r JOIN f USING (file_name))
+r AS (SELECT r.*, f.ord FROM ({by_name_rows_sql(service)}) r JOIN f USING (file_name))
 SELECT unique_row_id, filename, {names} FROM (
     SELECT *, min(ord) OVER (PARTITION BY unique_row_id) AS first_ord FROM r)
 WHERE ord = first_ord
@@ -539,7 +551,7 @@ def load_reconciliation_sql(service: str = "yellow") -> str:
 WITH f AS (SELECT file_name, min(landed_at) AS first_landed_at,
                row_number() OVER (ORDER BY min(landed_at), min(arrival_id)) AS ord
            FROM landed_files WHERE service = '{service}' GROUP BY file_name),
-r AS (SELECT r.file_name, r.unique_row_id, f.ord FROM ({_by_name_rows_sql(service)}) r JOIN f USING (file_name)),
+r AS (SELECT r.file_name, r.unique_row_id, f.ord FROM ({by_name_rows_sql(service)}) r JOIN f USING (file_name)),
 k AS (SELECT file_name, count(*) FILTER (WHERE ord = first_ord) AS rows_added,
           count(*) FILTER (WHERE ord > first_ord) AS rows_known
       FROM (SELECT *, min(ord) OVER (PARTITION BY unique_row_id) AS first_ord FROM r) GROUP BY file_name),

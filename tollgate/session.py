@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -32,20 +33,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tollg
     return builder.getOrCreate()
 
 
+@cache
+def _local_root(application: str) -> str:
+    """One new temporary folder for each local application (the setting can't be changed in a running session)."""
+    return tempfile.mkdtemp(prefix="tollgate-")
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Read from ``spark.checkpoint.dir``. When it is unset, a local session gets
-    a new temporary folder (and the setting is filled in); a cluster session
-    must name one, since a folder on one machine is invisible to executors.
+    a new temporary folder; a cluster session must name one, since a folder on
+    one machine is invisible to executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="tollgate-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = _local_root(spark.conf.get("spark.app.id"))
     root = root.rstrip("/")
     try:
         context = spark.sparkContext
