@@ -46,6 +46,12 @@ def test_distinct_documents_keep_whole_rows(spark):
     assert {r[0] for r in rows} >= {1, 3, 7, 9, 10, 11}
 
 
+def test_extra_columns_with_dots_and_clashing_names(spark):
+    docs = spark.createDataFrame([(2, "A", "x", "y", 1), (1, "a", "p", "q", 2)], ["doc_id", "text", "meta.source", "odd`name", "row"])
+    kept = distinct_documents(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a", "p", "q", 2)]
+
+
 def test_empty_table(spark, folder):
     empty = frame(spark, ROWS).limit(0)
     assert exact_copies(empty, folder).count() == 0

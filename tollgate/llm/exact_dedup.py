@@ -18,7 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,11 @@ from tollgate.sources.tables import read_table
 HEAD_BYTES = 64
 
 
+def _quoted(name: str) -> Column:
+    """The column of this very name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _preferred_first(ids: list, rows: list[int], largest: bool) -> list[int]:
     """Row numbers with the preferred id first; rows without an id come last."""
     named = sorted((i for i in rows if ids[i] is not None), key=lambda i: ids[i], reverse=largest)
@@ -41,7 +46,7 @@ def _sorted_texts(docs: DataFrame, id_col: str, text_col: str, payload: list[str
     in that batch, preferred one first) and row (the payload of the preferred one).
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
-                         F.struct(F.lit(0).alias("_"), *[docs[c].alias(f"c{i}") for i, c in enumerate(payload)]).alias("row"))
+                         F.struct(F.lit(0).alias("_"), *[_quoted(c).alias(f"c{i}") for i, c in enumerate(payload)]).alias("row"))
     schema = T.StructType([T.StructField("head", T.BinaryType()), T.StructField("digest", T.BinaryType()),
                            source.schema["text"], T.StructField("ids", T.ArrayType(source.schema["id"].dataType)),
                            source.schema["row"]])
