@@ -2,6 +2,8 @@
 
 import gzip
 
+import pytest
+
 from tollgate.plans import landing, loads
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
@@ -132,3 +134,24 @@ def test_landing_folder_loads_once_whatever_the_header_order(spark, tmp_path):
         table = loads.load_landing_folder(spark, str(tmp_path / "in"), str(tmp_path / "t"))
         got = sorted((r.filename, r.PULocationID, r.fare_amount) for r in table.collect())
         assert got == [("green_tripdata_2019-01-000.csv", "10", 7.5)] * 2 + [("green_tripdata_2019-02-001.csv", "10", 9.5)]
+
+
+def test_extra_column_that_changes_type_between_runs(spark, tmp_path):
+    first = {"yellow_tripdata_2019-01-000.csv.gz": [HEADER + ",airport_fee", line() + ",1.25"]}
+    later = first | {"yellow_tripdata_2019-02-000.csv.gz": [HEADER + ",airport_fee", line() + ",waived"]}
+    for files in (first, later):
+        loads.build_raw_tables(spark, lines_df(spark, files), str(tmp_path), ("yellow",)).collect()
+    raw = spark.read.parquet(f"{tmp_path}/raw/yellow_tripdata")
+    assert {(r.file_month, r.airport_fee) for r in raw.collect()} == {("2019-01", "1.25"), ("2019-02", "waived")}
+
+
+def test_months_without_files_are_reported_before_the_write(spark, tmp_path, monkeypatch, caplog):
+    lines = lines_df(spark, {"yellow_tripdata_2019-01-000.csv.gz": [HEADER, line()]})
+
+    def written(*args):
+        assert "2019-02: no files have landed" in caplog.text
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(loads, "write_by_day", written)
+    with pytest.raises(KeyboardInterrupt):
+        loads.backfill(spark, lines, str(tmp_path / "t"), "yellow", "2019-01", "2019-02")

@@ -104,3 +104,24 @@ def test_impossible_pickup_does_not_make_later_rows_late(spark, tmp_path):
     closed = datetime(2019, 3, 28, 20)
     assert counts.where(F.col("window_start") < F.lit(closed)).agg(F.sum("pickups")).first()[0] >= 890
     assert spark.read.parquet(out + "/set_aside").count() == 1
+
+
+def test_service_without_arrivals_gives_empty_tables(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf0001, "trip_csv_lines.parquet"))
+    arrivals = str(tmp_path / "in")
+    spark.read.parquet(os.path.join(sf0001, "landed_files.parquet")).where("service = 'green'").coalesce(1).write.parquet(arrivals)
+    trips, ledger = incremental.catch_up_landed_files(spark, arrivals, lines, str(tmp_path / "out"))
+    assert (trips.count(), ledger.count()) == (0, 0)
+    assert trips.columns[:2] == ["unique_row_id", "filename"] and "pickup_date" not in trips.columns
+
+
+def test_fact_batch_can_be_repeated_and_never_touches_earlier_ones(spark, sf0001, tmp_path):
+    staged = marts.staged_trips(spark.read.parquet(os.path.join(sf0001, "green_tripdata.parquet")), spark.read.parquet(os.path.join(sf0001, "yellow_tripdata.parquet")))
+    half, table = F.pmod(F.xxhash64("pickup_datetime", "tip_amount"), F.lit(2)), str(tmp_path / "fact")
+    incremental.merge_fact_batch(spark, staged.where(half == 0), table, 0)
+    first = set(spark.read.parquet(table).inputFiles())
+    for _ in range(2):  # the second run stands for a replay after a failure
+        incremental.merge_fact_batch(spark, staged.where(half == 1), table, 1)
+    stored = spark.read.parquet(table)
+    assert first <= set(stored.inputFiles())
+    compare(incremental.newest_days(stored).select(*marts.FACT_COLUMNS), duck(sf0001), marts.FACT_TRIPS_SQL)

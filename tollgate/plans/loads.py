@@ -47,7 +47,7 @@ from tollgate.operators.sinks import (
 )
 from tollgate.session import run_folder
 from tollgate.sources import landed_csv as lc
-from tollgate.sources.files import landed_lines
+from tollgate.sources.files import landed_lines, scan_parquet_by_name
 from tollgate.sources.tables import csv_lines, green_trips, taxi_zones
 
 log = logging.getLogger("tollgate.loads")
@@ -402,13 +402,16 @@ def build_raw_tables(spark: SparkSession, lines: DataFrame, folder: str,
                      services: tuple[str, ...] = ("yellow", "green")) -> DataFrame:
     """Convert every month of each service, then rebuild one raw table per service by column name.
 
+    A column whose type differs between months gets the widest one, text if any month holds text.
     Returns, per service and file month, the rows and columns of the rebuilt raw table.
     """
     parts = []
     for service in services:
         written = convert_months(spark, lines, f"{folder}/parquet/{service}", service)
         log.info("%s: converted months %s", service, ", ".join(written) or "none")
-        raw = spark.read.option("mergeSchema", "true").parquet(f"{folder}/parquet/{service}")
+        converted = f"{folder}/parquet/{service}"
+        months = [r.file_month for r in spark.read.parquet(converted).select("file_month").distinct().orderBy("file_month").collect()]
+        raw = scan_parquet_by_name(spark, [f"{converted}/file_month={m}" for m in months], converted)
         table = replace_table(raw, f"{folder}/raw/{service}_tripdata")
         parts.append(table.groupBy("file_month").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(service).alias("service"), "file_month", "rows",

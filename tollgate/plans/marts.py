@@ -18,6 +18,7 @@ from tollgate.functions.expressions import (
 )
 from tollgate.operators.dedup import dedup_min
 from tollgate.operators.quality import Test, quality_report
+from tollgate.operators.releases import publish
 from tollgate.operators.sinks import replace_table
 from tollgate.operators.staging import STAGED_COLUMNS, stage_trips, tag_service, union_trips
 from tollgate.session import run_folder, warehouse
@@ -121,8 +122,11 @@ def fact_from_dir(spark: SparkSession, data_dir: str, by_name: bool = True,
 
 
 def fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table, fully replace the stored ``fact_trips`` table, and return the stored table."""
-    return replace_table(fact_from_dir(spark, data_dir), f"{warehouse(spark)}/fact_trips")
+    """Build the fact table, fully replace the stored ``fact_trips`` table, and return the stored table.
+
+    Readers of the current release see the old table until the new one is complete.
+    """
+    return publish(fact_from_dir(spark, data_dir), f"{warehouse(spark)}/fact_trips")
 
 
 def fact_trips_dev_window_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -328,7 +328,7 @@ def stratified_trip_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
 
 def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table for reports that aggregate it: none reads the store-and-forward flag, so its
-    minimum is pruned from the plan and the packing check is skipped."""
+    minimum is pruned from the plan."""
     return fact_from_dir(spark, data_dir)
 
 
@@ -366,7 +366,7 @@ zone_rank_by_revenue_job = _fact_job(zone_rank_by_revenue)
 month_over_month_growth_job = _fact_job(month_over_month_growth)
 peak_hour_per_zone_job = _fact_job(peak_hour_per_zone)
 def stratified_trip_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample of whole fact rows (so the flag is read and its minimum is packed)."""
+    """A sample of whole fact rows (the only report that reads the store-and-forward flag)."""
     return stratified_trip_sample(fact_from_dir(spark, data_dir))
 borough_flows_job = _fact_zone_job(borough_flows)
 monthly_revenue_per_location_job = _fact_zone_job(monthly_revenue_per_location)

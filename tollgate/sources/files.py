@@ -9,6 +9,7 @@ columns are read as text and cast afterwards with built-in expressions.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from tollgate.functions.expressions import strict_cast
 from tollgate.operators.joins import bounded_broadcast
 
+SCHEMAS_AT_ONCE = 16
 ZONE_SCHEMA = "locationid int, borough string, zone string, service_zone string"
 
 
@@ -112,17 +114,20 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str], base: str | None = None) -> DataFrame:
     """Many Parquet files aligned by column name; a column a file lacks is NULL.
 
     Files whose schemas disagree on a column's type (a long in one, a double in
     another) are grouped by schema, each group is cast to the widest type seen
-    (text if any file holds text), and the groups are unioned by name.
+    (text if any file holds text), and the groups are unioned by name. Schemas are read several at a time.
+    Paths may be folders whose files agree. Partition columns of folders below ``base`` are kept.
     """
+    reader = spark.read if base is None else spark.read.option("basePath", base)
+    with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+        found = list(pool.map(lambda p: reader.parquet(p).schema, paths))
     groups: dict[str, list[str]] = {}
     schemas: dict[str, T.StructType] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
+    for p, schema in zip(paths, found, strict=True):
         key = schema.json()
         groups.setdefault(key, []).append(p)
         schemas[key] = schema
@@ -137,8 +142,8 @@ def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str]) -> DataFrame
                 target[f.name] = _wider(target[f.name], f.dataType)
     out = None
     for key, files in groups.items():
-        df = spark.read.parquet(*files)
-        df = df.select(*[F.col(n).cast(target[n]).alias(n) if n in df.columns
+        df = reader.parquet(*files)
+        df = df.select(*[F.col(f"`{n}`").cast(target[n]).alias(n) if n in df.columns
                          else F.lit(None).cast(target[n]).alias(n) for n in order])
         out = df if out is None else out.unionByName(df)
     return out

@@ -8,10 +8,11 @@
   added.
 
 Both write per batch only what the batch touches: the fact table is
-partitioned by pickup date and a batch rewrites the dates it holds; the
-loaded-trip table and its ledger are partitioned by batch id, and a batch
-(re)writes its own partition from the partitions of earlier batches. Either
-way a batch replayed after a failure writes the same result again.
+partitioned by batch id and pickup date, and a batch writes the dates it holds in
+full, so that the newest batch of each date counts; the
+loaded-trip table and its ledger are partitioned by batch id. A batch
+(re)writes only partitions of its own from those of earlier batches, so nothing it needs
+is ever overwritten, and a batch replayed after a failure writes the same result again.
 """
 
 from __future__ import annotations
@@ -34,29 +35,32 @@ from tollgate.streaming.jobs import read_stream, run_to_end, table_glob
 log = logging.getLogger("tollgate.streaming")
 
 DAY = "__pickup_day"
+LEDGER = "file_name string, first_landed_at timestamp_ntz, data_lines bigint, status string, rows_added bigint, rows_known bigint"
 
 
-def merge_fact_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge staged rows into the fact table at ``table`` (partitioned by pickup day)."""
-    deduped = label_trips(dedup_min(batch, TRIP_KEY, TRIP_MINIMA)).withColumn(DAY, F.to_date("pickup_datetime"))
-    days = [r[0] for r in deduped.select(DAY).distinct().collect()]
-    if not days:
-        return
-    existing = read_table_or_none(spark, table)
-    merged = deduped
+def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote to the table."""
+    table = read_table_or_none(spark, path)
+    return None if table is None else table.where(F.col("batch_id") < batch_id)
+
+
+def newest_days(table: DataFrame) -> DataFrame:
+    """The rows of each pickup day's newest batch (one small row per day is broadcast, read from folder names)."""
+    newest = table.groupBy(F.col(DAY).alias("day")).agg(F.max("batch_id").alias("newest"))
+    return (table.join(bounded_broadcast(newest), table[DAY].eqNullSafe(newest["day"]) & (table["batch_id"] == newest["newest"]), "left_semi"))
+
+
+def merge_fact_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
+    """Merge staged rows with what earlier batches left of their pickup days, as the days' new content."""
+    staged = batch.withColumn(DAY, F.to_date("pickup_datetime"))
+    existing = _before(spark, table, batch_id)
+    merged = dedup_min(batch, TRIP_KEY, TRIP_MINIMA)
     if existing is not None:
-        known = [d for d in days if d is not None]
-        cond = F.col(DAY).isin(known) if known else F.lit(False)
-        if None in days:
-            cond = cond | F.col(DAY).isNull()
-        old = existing.where(cond).select(*FACT_COLUMNS)
-        staged_cols = [c for c in FACT_COLUMNS if c not in ("trip_id", "vendor_name", "payment_type_name")]
-        both = old.select(*staged_cols).unionByName(deduped.select(*staged_cols))
-        merged = label_trips(dedup_min(both, TRIP_KEY, TRIP_MINIMA)).withColumn(DAY, F.to_date("pickup_datetime"))
-        # The merge reads the day folders it replaces; materialise it first.
-        merged = merged.checkpoint(eager=True)
-    (merged.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(table))
+        old = newest_days(existing.where(partition_filter(staged, DAY)))
+        merged = dedup_min(merged.unionByName(old.select(*merged.columns)), TRIP_KEY, TRIP_MINIMA)
+    facts = label_trips(merged).withColumns({DAY: F.to_date("pickup_datetime"), "batch_id": F.lit(batch_id)})
+    (facts.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", DAY).parquet(table))
 
 
 def fact_trips_incremental(spark: SparkSession, green_path: str, yellow_path: str, folder: str) -> DataFrame:
@@ -66,10 +70,13 @@ def fact_trips_incremental(spark: SparkSession, green_path: str, yellow_path: st
     table = f"{folder}/fact_trips"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_fact_batch(spark, batch, table)
+        merge_fact_batch(spark, batch, table, batch_id)
 
     run_to_end(staged.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    stored = read_table_or_none(spark, table)
+    if stored is None:
+        return spark.createDataFrame([], label_trips(staged).schema)
+    return newest_days(stored).select(*FACT_COLUMNS)
 
 
 def fact_trips_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +87,6 @@ def fact_trips_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catch-up of landed files
 
 
-def _before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    table = read_table_or_none(spark, path)
-    return None if table is None else table.where(F.col("batch_id") < batch_id)
-
-
 def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFrame, service: str,
                        target: str, ledger: str, batch_id: int) -> None:
     """Load the files whose first arrival is in this batch, in arrival order."""
@@ -141,7 +143,7 @@ def load_arrival_batch(spark: SparkSession, arrivals: DataFrame, lines: DataFram
 
 def catch_up_landed_files(spark: SparkSession, arrivals_path: str, lines: DataFrame, folder: str,
                           service: str = "yellow") -> tuple[DataFrame, DataFrame]:
-    """(loaded trips, ledger) after loading every landed file of ``service`` once."""
+    """(loaded trips, ledger) after loading every landed file of ``service`` once; both empty without arrivals."""
     arrivals = read_stream(spark, arrivals_path).where(F.col("service") == service)
     target, ledger = f"{folder}/trips", f"{folder}/ledger"
 
@@ -151,6 +153,9 @@ def catch_up_landed_files(spark: SparkSession, arrivals_path: str, lines: DataFr
     run_to_end(arrivals.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
     trips = read_table_or_none(spark, target)
     book = read_table_or_none(spark, ledger)
+    if trips is None or book is None:
+        columns = staged_lines_by_name(lines, service).drop("file_name", "line_bad", "missing_columns", "pickup_date").schema
+        return spark.createDataFrame([], columns), spark.createDataFrame([], LEDGER)
     return trips.drop("batch_id", "pickup_date"), book.drop("batch_id")
 
 
