@@ -46,8 +46,8 @@ def staged_trips(green_raw: DataFrame, yellow_raw: DataFrame, by_name: bool = Tr
     return union_trips(green, yellow, by_name)
 
 
-def label_trips(deduped: DataFrame) -> DataFrame:
-    """Surrogate key and labels, computed after deduplication."""
+def label_trips(deduped: DataFrame, *extra: str) -> DataFrame:
+    """Surrogate key and labels, computed after deduplication; ``extra`` columns are kept."""
     key_types = dict((f.name, f.dataType.simpleString()) for f in deduped.schema.fields)
     key_text = [text_of(F.col(c), key_types[c]) for c in TRIP_KEY]
     return deduped.select(
@@ -56,6 +56,7 @@ def label_trips(deduped: DataFrame) -> DataFrame:
         payment_type_name("payment_type").alias("payment_type_name"),
         "service_type",
         *STAGED_COLUMNS,
+        *extra,
     )
 
 
