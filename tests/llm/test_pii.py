@@ -87,3 +87,8 @@ def test_classifier_adds_what_labelers_agree_on(spark, folder):
 @pytest.mark.parametrize("number,ok", [("4539148803436467", True), ("4539148803436468", False), ("0" * 13, True)])
 def test_luhn(number, ok):
     assert pii._luhn(number) is ok
+
+
+def test_keys_of_any_length_are_candidates():
+    key = "a1" * 50  # made up for the test
+    assert pii.candidate_spans(f"token: {key}.", []) == [("key", 7, 107)]

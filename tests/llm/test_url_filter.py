@@ -57,3 +57,10 @@ def test_plan_runs_without_python(spark, capsys):
     url_filter.judged_urls(frame, frame.selectExpr("url", "page_id = 1 AS bad")).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan
+
+
+def test_sites_under_a_shared_country_suffix_are_apart(spark):
+    hosts = ["a.shop.co.nz", "b.other.co.nz:8080", "www.example.com", "x.gov.uk", "co.uk", "com"]
+    frame = spark.createDataFrame([(h,) for h in hosts], "host string")
+    got = [r[0] for r in frame.select(url_filter._registered_domain(frame.host)).collect()]
+    assert got == ["shop.co.nz", "other.co.nz", "example.com", "x.gov.uk", "co.uk", "com"]

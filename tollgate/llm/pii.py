@@ -50,7 +50,7 @@ COUNTER_CUES = re.compile(r"\b(?:build|copyright|isbn|issn|licen[cs]e|order|page
 
 NAME = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\b\.? (?=[^\W\d_])|(?=(?:{'|'.join(GIVEN_NAMES)}) ))[A-ZÀ-Þ][\w'-]+(?: [A-ZÀ-Þ][\w'-]+)?")
 NUMBER = re.compile(r"(?<![\w.,-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
-KEY = re.compile(r"\b(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,64}\b")
+KEY = re.compile(r"\b(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}\b")
 PERSONAL_FORMAT = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|AKIA[A-Z0-9]{16}")
 NO, YES, ABSTAIN = "0", "1", "-"
 

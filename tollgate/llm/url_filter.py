@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tollgate.session import storage_root
 
-# Public suffixes of more than one label; any other suffix is the last label.
-LONG_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "org.uk")
+# Labels under which countries register names, as in co.nz; with a country's two letters they are one suffix.
+# Any other suffix is the last label.
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "govt", "gouv", "id", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
 
@@ -49,7 +50,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def _suffix(host: Column) -> Column:
     name = F.regexp_replace(host, ":[0-9]*$", "")
-    return F.coalesce(*[F.when(name.endswith("." + s), F.lit(s)) for s in LONG_SUFFIXES], F.substring_index(name, ".", -1))
+    shared = F.regexp_extract(name, rf"\.((?:{'|'.join(SHARED_LABELS)})\.[a-z]{{2}})$", 1)
+    return F.when(shared != "", shared).otherwise(F.substring_index(name, ".", -1))
 
 
 def _registered_domain(host: Column) -> Column:
