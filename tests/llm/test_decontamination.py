@@ -1,6 +1,8 @@
 """Containment search against comparing every document with every item."""
 
+import gc
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -67,6 +69,7 @@ def test_pairs_match_comparing_everything(spark, monkeypatch, block):
         docs.append((k, " ".join([*some(rng.choice([0, 50, 2000])), *item, *some(30)]).title().replace(" ", ", "), -k))
     docs += [(None, docs[0][1], 0), (0, docs[0][1], 0), (90, None, 0), (91, "", 0), (92, "w1", 0)]
     items = [(i, " ".join(t)) for i, t in items] + [(50, None), (51, ""), (52, "too short"), (3, " ".join(items[4][1]))]
+    items += items[:2]
     frame = spark.createDataFrame(docs, "doc_id long, text string, item_id long")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = sorted(map(repr, map(tuple, decontamination.contaminated_documents(frame, benchmark).collect())))
@@ -84,3 +87,23 @@ def test_empty_tables(spark):
     assert decontamination.contaminated_documents(docs, items.limit(0)).count() == 0
     assert decontamination.contaminated_documents(docs.limit(0), items).count() == 0
     assert decontamination.without_test_items(docs, items.limit(0)).count() == 1
+
+
+def test_large_benchmarks_pass_the_driver_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CHARS_PER_BLOCK", 100)
+    build, held, most = decontamination.ItemIndex.build, [], []
+
+    def counted(items, *rest):
+        gc.collect()
+        most.append(sum(index() is not None for index in held))
+        found = build(items, *rest)
+        held.append(weakref.ref(found))
+        return found
+
+    monkeypatch.setattr(decontamination.ItemIndex, "build", counted)
+    items = spark.range(20).selectExpr("id as item_id", "concat('what comes after the number ', id, ' in this list') as text")
+    docs = items.selectExpr("item_id as doc_id", "concat('so, ', text, '?') as text", "item_id as _digest").where("doc_id < 5")
+    found = decontamination.contaminated_documents(docs, items).where("containment = 1").collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(5)]
+    assert decontamination.without_test_items(docs.union(spark.sql("select 9L, 'clean', 9L")), items).collect() == [(9, "clean", 9)]
+    assert len(held) > 10 and max(most) <= 1
