@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import quality
 from tollgate.operators.dedup import dedup_min
 from tollgate.operators.joins import trips_with_zones
-from tollgate.operators.sinks import merge_insert_only
+from tollgate.operators.sinks import empty_table, merge_insert_only
 from tollgate.plans import marts
 
 T0 = dt.datetime(2019, 1, 5, 10, 0, 0)
@@ -121,3 +121,10 @@ def test_text_codes_strict_and_lenient(spark):
     import pytest
     with pytest.raises(Exception):
         stage_trips(yellow, "yellow").collect()
+
+
+def test_empty_tables_have_their_columns_and_need_no_python(spark):
+    table = empty_table(spark, "`a.b` bigint, t timestamp_ntz, d decimal(18,3), x array<struct<y: binary>>")
+    assert table.dtypes == [("a.b", "bigint"), ("t", "timestamp_ntz"), ("d", "decimal(18,3)"), ("x", "array<struct<y:binary>>")]
+    assert table.collect() == [] and empty_table(spark, table.schema).schema == table.schema
+    assert "ExistingRDD" not in table._jdf.queryExecution().toString()

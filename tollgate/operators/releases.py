@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators.sinks import counting, read_table_or_none
+from tollgate.operators.sinks import counting, empty_table, read_table_or_none
 
 RELEASES = "number int, release string, rows bigint, made_current_at timestamp"
 
@@ -23,7 +23,7 @@ RELEASES = "number int, release string, rows bigint, made_current_at timestamp"
 def releases(spark: SparkSession, table: str) -> DataFrame:
     """number, release, rows and made_current_at: which release became current when; the highest number is current now."""
     listed = read_table_or_none(spark, f"{table}/releases", RELEASES)
-    return spark.createDataFrame([], RELEASES) if listed is None else listed
+    return empty_table(spark, RELEASES) if listed is None else listed
 
 
 def current_release(spark: SparkSession, table: str) -> str | None:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollgate.operators.joins import new_rows
 
@@ -32,6 +33,11 @@ def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame
         return None
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """No rows with the given columns, planned by Spark alone: an empty list of rows would start Python workers."""
+    return spark.range(0).select(F.from_json(F.lit(None).cast("string"), schema).alias("row")).select("row.*")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df``, all partitions included, and return the stored table."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators.dedup import dedup_min
 from tollgate.operators.joins import bounded_broadcast
-from tollgate.operators.sinks import partition_filter, read_table_or_none
+from tollgate.operators.sinks import empty_table, partition_filter, read_table_or_none
 from tollgate.plans.loads import good_part, staged_lines_by_name, verdicts_from_staging
 from tollgate.plans.marts import FACT_COLUMNS, TRIP_KEY, TRIP_MINIMA, label_trips, staged_trips
 from tollgate.session import run_folder
@@ -75,7 +75,7 @@ def fact_trips_incremental(spark: SparkSession, green_path: str, yellow_path: st
     run_to_end(staged.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
     stored = read_table_or_none(spark, table)
     if stored is None:
-        return spark.createDataFrame([], label_trips(staged).schema)
+        return empty_table(spark, label_trips(staged).schema)
     return newest_days(stored).select(*FACT_COLUMNS)
 
 
@@ -155,7 +155,7 @@ def catch_up_landed_files(spark: SparkSession, arrivals_path: str, lines: DataFr
     book = read_table_or_none(spark, ledger)
     if trips is None or book is None:
         columns = staged_lines_by_name(lines, service).drop("file_name", "line_bad", "missing_columns", "pickup_date").schema
-        return spark.createDataFrame([], columns), spark.createDataFrame([], LEDGER)
+        return empty_table(spark, columns), empty_table(spark, LEDGER)
     return trips.drop("batch_id", "pickup_date"), book.drop("batch_id")
 
 
