@@ -35,6 +35,7 @@ from tollgate.functions.expressions import (
     timestamp_text,
 )
 from tollgate.operators.joins import bounded_broadcast, new_rows
+from tollgate.operators.keyed_tables import merge_by_key
 from tollgate.operators.sinks import (
     MergeAudit,
     append_chunks,
@@ -164,16 +165,6 @@ def load_month_job(spark: SparkSession, data_dir: str, service: str = "yellow",
 # ---------------------------------------------------------------- partitioned load
 
 
-def merge_partitioned(spark: SparkSession, batch: DataFrame, target: str) -> MergeAudit:
-    """Insert-only merge into the day-partitioned target.
-
-    The anti-join also matches on ``pickup_date`` (equal whenever the
-    fingerprint is, since the pickup text is part of it), so only the target's
-    day folders that the batch touches are read.
-    """
-    return merge_insert_only(spark, batch, target, "unique_row_id", ("pickup_date",), "pickup_date")
-
-
 def staged_lines_by_position(lines: DataFrame, service: str) -> DataFrame:
     """Every data line bound by position, typed and fingerprinted, with pickup_date, file_name and line_bad."""
     parsed = lc.parse_by_position(lines, service)
@@ -187,12 +178,16 @@ def staged_lines_by_position(lines: DataFrame, service: str) -> DataFrame:
 
 def load_month_partitioned(spark: SparkSession, lines: DataFrame, target: str, service: str,
                            month: str) -> LoadResult:
-    """Stage one service-month by position (the month's temporary table) and merge it into ``target``."""
+    """Stage one service-month by position (the month's temporary table) and merge it into ``target``.
+
+    The target is partitioned by pickup date and bucketed by fingerprint. The pickup text is part of the fingerprint, so the
+    merge reads only the batch's own days, and shuffles none of them.
+    """
     month_lines = lc.files_of(lines, service, month)
     staging = replace_table(staged_lines_by_position(month_lines, service), f"{target}_staging")
     verdicts = stored_verdicts(month_lines, staging, target, missing_fails=False)
     columns = (["unique_row_id", "filename"] + [n for n, _ in lc.positional_columns(service)] + ["pickup_date"])
-    audit = merge_partitioned(spark, good_part(staging, verdicts).select(*columns), target)
+    audit = merge_by_key(spark, good_part(staging, verdicts).select(*columns), target, "unique_row_id", "pickup_date")
     log.info("%s %s: rows before %d, added %d, after %d", service, month,
              audit.rows_before, audit.rows_added, audit.rows_after)
     return LoadResult(month, _failed_files(verdicts), audit)
