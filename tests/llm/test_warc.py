@@ -1,7 +1,9 @@
 """Fixity audits against comparing all records of both replicas."""
 
+import gzip
 import hashlib
 import random
+from pathlib import Path
 
 from tollgate.llm import warc
 
@@ -44,3 +46,46 @@ def test_record_states_its_length(spark):
     head, body = full.split(b"\r\n\r\n", 1)
     assert head.startswith(b"WARC/1.1\r\n") and b"Content-Length: 9" in head and body == "<p>é</p>\r\n\r\n".encode()
     assert b"Content-Length: 0" in empty
+
+
+def _write(folder: Path, files: dict[str, list[bytes]]) -> str:
+    folder.mkdir()
+    for name, records in files.items():
+        (folder / name).write_bytes(b"".join(map(gzip.compress, records)) if name.endswith(".gz") else b"".join(records))
+    return str(folder)
+
+
+def test_written_archives_are_scanned_in_parts_and_audited(spark, folder, tmp_path):
+    # The pages, and the damage to them, are made up for the test.
+    rng = random.Random(11)
+
+    def record(size: int) -> bytes:
+        body = rng.randbytes(size).replace(b"WARC", b"....") + b"\r\n\r\n"
+        return b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+
+    good = {name: [record(rng.choice((0, 10, 3000))) for _ in range(60)] for name in ("a.warc", "b.warc", "c.warc.gz")} | {"empty.warc": []}
+    bad = {name: list(records) for name, records in good.items()}
+    for name, k in (("a.warc", 0), ("b.warc", 33), ("c.warc.gz", 59)):
+        bad[name][k] = bad[name][k][:-5] + b"?" + bad[name][k][-4:]
+    bad["a.warc"].pop()
+    places = {name: [sum(map(len, records[:k])) for k in range(len(records))] for name, records in good.items()}
+    want = {(name, places[name][k], len(r), hashlib.sha256(r).hexdigest()) for name, records in good.items() for k, r in enumerate(records)}
+
+    sizes = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(sizes, "7001")  # several parts for each plain file
+    try:
+        archive, replica = [warc.scan_archive(spark, _write(tmp_path / side, files)) for side, files in (("good", good), ("bad", bad))]
+        got = [tuple(r) for r in archive.collect()]
+        assert set(got) == want and len(got) == len(want)
+        faults = {(r.file, r.offset, r.fault) for r in warc.audit_digests(archive, replica, folder).collect()}
+    finally:
+        spark.conf.unset(sizes)
+    assert faults == {("a.warc", 0, "altered"), ("b.warc", places["b.warc"][33], "altered"), ("c.warc.gz", places["c.warc.gz"][59], "altered"),
+                      ("a.warc", places["a.warc"][59], "missing")}
+
+
+def test_lost_first_bytes_show(spark, folder, tmp_path):
+    # The records are made up for the test.
+    whole, cut = [warc.scan_archive(spark, _write(tmp_path / side, {"a.warc": [content]}))
+                  for side, content in (("whole", b"WARC/1.0\r\n\r\nx"), ("cut", b"0\r\n\r\nx"))]
+    assert [r.fault for r in warc.audit_digests(whole, cut, folder).collect()] == ["altered"]

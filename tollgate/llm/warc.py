@@ -3,17 +3,18 @@
 Each record of an archive file is hashed, records are grouped by fixed byte ranges in the order
 of their offsets, and ranges into wider ones, up to one root for each file. Two
 replicas are compared from the roots: only branches whose hashes differ are opened, down to the records
-that were altered or lost. Record contents are read once, for hashing; everything after
-that handles hashes only.
+that were altered or lost. Record contents are hashed where they are read; everything after
+that, the shuffles included, handles hashes only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RANGE_BITS = 20  # the lowest ranges span 2**20 bytes
 FAN_BITS = 4  # each wider range spans 2**4 ranges of the level below
+VERSION = "WARC/1."  # every record starts with it
 
 
 def response_record(url: str, body: str, record_id: str) -> Column:
@@ -25,6 +26,38 @@ def response_record(url: str, body: str, record_id: str) -> Column:
     return F.concat(head, body, F.lit("\r\n\r\n")).cast("binary")
 
 
+def digest(content: Column | str) -> Column:
+    """The SHA-256 hash of a record's bytes in hexadecimal digits; NULL counts as empty."""
+    return F.sha2(F.coalesce(content, F.lit(b"")), 256)
+
+
+def placed(records: DataFrame, *order: str, by: str = "file") -> DataFrame:
+    """``records`` with their ``offset``, the summed ``length`` of those before them in their file."""
+    before = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return records.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+
+
+def scan_archive(spark: SparkSession, path: str) -> DataFrame:
+    """file, offset, length and digest of each record in the WARC files at ``path``, a folder or pattern.
+
+    Large plain files are read in parts by several tasks, gzip files as a stream by one, and no task holds more
+    than a few records. Offsets count uncompressed bytes. Files are known by their names without folders. A record whose
+    content holds ``WARC/1.`` itself is hashed in parts, each at its own offset, and what precedes a file's
+    first record is a part as well, with a hash that no record shares. Empty files have no rows.
+    """
+    parts = spark.read.option("lineSep", VERSION).text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("number"),
+        F.octet_length("value").alias("size"), digest(F.concat(F.lit(VERSION.encode()), F.col("value").cast("binary"))).alias("digest"))
+    # The separator stands before each part but a file's first, whose length therefore lacks it.
+    starts = placed(parts.withColumn("length", F.col("size") + len(VERSION)), "block", "number", by="path")
+    first = F.col("offset") == 0
+    return (starts.where(~first | (F.col("size") > 0))
+            .select("file", F.when(first, 0).otherwise(F.col("offset") - len(VERSION)).alias("offset"),
+                    F.when(first, F.col("size")).otherwise(F.col("length")).alias("length"),
+                    F.when(first, F.sha2("digest", 256)).otherwise(F.col("digest")).alias("digest")))
+
+
 def _parents(nodes: DataFrame, bits: int) -> DataFrame:
     """The next level: each node hashes its children's places and hashes in order."""
     children = F.transform(F.array_sort(F.collect_list(F.struct("place", "digest"))),
@@ -42,17 +75,22 @@ def _differing(nodes: DataFrame) -> DataFrame:
 
 
 def audit_replica(archive: DataFrame, replica: DataFrame, folder: str) -> DataFrame:
+    """``audit_digests`` of two replicas with the columns file, offset and content (a record's bytes)."""
+    return audit_digests(*[r.select("file", "offset", digest("content").alias("digest")) for r in (archive, replica)], folder)
+
+
+def audit_digests(archive: DataFrame, replica: DataFrame, folder: str) -> DataFrame:
     """file, offset, fault, expected and found for each record in which ``replica`` departs from ``archive``.
 
-    Both have the columns file, offset and content (a record's bytes). ``fault`` is
-    ``altered``, ``missing`` or ``unexpected``; ``expected`` and ``found`` are the SHA-256
+    Both have the columns file, offset and digest, as ``scan_archive`` returns them. ``fault`` is
+    ``altered``, ``missing`` or ``unexpected``; ``expected`` and ``found`` are the
     hashes of the records at that offset, joined by commas where an offset repeats. NULL contents count as
     empty, and NULL files and offsets are places of their own. Equal replicas give
     no rows. ``folder`` is a new shared folder for the trees.
     """
     spark = archive.sparkSession
     both = [r.select(F.lit(k).alias("replica"), "file", F.col("offset").cast("long").alias("place"),
-                     F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("digest")) for k, r in enumerate((archive, replica))]
+                     "digest") for k, r in enumerate((archive, replica))]
     both[0].unionAll(both[1]).write.parquet(f"{folder}/level-0")
     levels = [spark.read.parquet(f"{folder}/level-0")]
     last = levels[0].agg(F.max("place")).first()[0] or 0
