@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from oracle import duck
+from tollgate.operators.sinks import counting
 from tollgate.plans import marts, models, raw_checks, reports
 
 
@@ -77,6 +78,20 @@ def test_tip_classifier_auc(spark, sf001):
     assert _auc(df.tipped.astype(int).values, df.probability.values) >= 0.8
 
 
+def test_tip_classifier_scores_after_rows_were_counted_in_the_session(spark):
+    counted, written = counting(spark.range(3))
+    counted.write.format("noop").mode("overwrite").save()
+    assert written() == 3
+    start = dt.datetime(2020, 6, 1)
+    rows = [(str(k), "green" if k % 3 else "yellow", 1 + k % 2, start + dt.timedelta(hours=10 * k), k % 5, k % 7, 1, 2.0 + k % 4, 9.0,
+             1 + k % 2, 0.0 if k % 2 else 2.0) for k in range(150)]
+    fact = spark.createDataFrame(rows, "trip_id string, service_type string, vendor_id int, pickup_datetime timestamp_ntz, pickup_location_id int, "
+                                       "dropoff_location_id int, passenger_count int, trip_distance double, fare_amount double, payment_type int, tip_amount double")
+    got = models.tip_classifier(fact).collect()
+    assert {r.trip_id for r in got} == {r[0] for r in rows if r[3] >= dt.datetime(2020, 7, 1)}
+    assert all(r.tipped == r.predicted for r in got)
+
+
 def test_fare_regression_r2(spark, sf001):
     df = models.fare_regression_job(spark, sf001).toPandas()
     y = df.fare_amount.astype(float)
