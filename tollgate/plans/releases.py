@@ -12,6 +12,9 @@ from tollgate.session import run_folder
 from tollgate.sources.tables import green_trips, yellow_trips
 
 LAST_OLD_MONTH = "2020-11"
+# Where two trips have one id, these are equal too: the id is made from them to the last digit, or they follow from those.
+# Times are not among them, as the id leaves out fractions of a second.
+FIXED_BY_ID = ["vendor_id", "vendor_name", "pickup_location_id", "dropoff_location_id", "passenger_count", "trip_distance", "fare_amount", "total_amount"]
 
 
 def release_notes(old: DataFrame, new: DataFrame, key: str = "trip_id", group: str = "service_type") -> DataFrame:
@@ -41,7 +44,8 @@ def release_fact_trips(green: DataFrame, yellow: DataFrame, table: str) -> DataF
     """
     early = file_month("source_file") <= LAST_OLD_MONTH
     old = publish(fact_trips(green.where(early), yellow.where(early), by_name=False), table)
-    return release_notes(old, publish(fact_trips(green, yellow), table))
+    new = publish(fact_trips(green, yellow), table)
+    return release_notes(*(r.drop(*FIXED_BY_ID).withColumn("trip_id", F.unhex("trip_id")) for r in (old, new)))
 
 
 def release_fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
