@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from oracle import compare, duck
 from tollgate.plans import landing, loads, marts, products, reports
+from tollgate.sources import landed_csv as lc
 from tollgate.streaming import incremental
 from tollgate.streaming import jobs as streaming
 
@@ -125,3 +126,16 @@ def test_fact_batch_can_be_repeated_and_never_touches_earlier_ones(spark, sf0001
     stored = spark.read.parquet(table)
     assert first <= set(stored.inputFiles())
     compare(incremental.newest_days(stored).select(*marts.FACT_COLUMNS), duck(sf0001), marts.FACT_TRIPS_SQL)
+
+
+def test_lines_are_judged_by_column_places_found_once_for_each_file(spark, capsys):
+    names = [n for n, _ in lc.DECLARED["yellow"]]
+    file = "yellow_tripdata_2020-01-000.csv.gz"
+    headers = spark.createDataFrame([(file, ",".join(reversed(names)))], "file_name string, header_line string")
+    good = "," * (len(names) - 1)
+    unread = ",".join("x" if n == "fare_amount" else "" for n in reversed(names))
+    lines = [(file, 2, good), (file, 3, good + ","), (file, 4, unread), ("yellow_tripdata_2020-02-000.csv.gz", 2, "x")]
+    bad = streaming.judge_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"), headers)
+    assert {tuple(r) for r in bad.collect()} == {(file, 3, good + ",", "field_count", None), (file, 4, unread, "bad_value", "fare_amount")}
+    bad.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("array_position(") <= sum(map(len, lc.DECLARED.values()))
