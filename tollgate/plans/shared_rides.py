@@ -32,10 +32,17 @@ def shared_ride_savings(trips: DataFrame, minutes: int = 5) -> DataFrame:
 
     Both services count together. Trips from or to an unknown zone are left out.
     """
-    once = trips.select(*ONE_TRIP).distinct().where(~F.col(ROUTE[0]).isin(*UNKNOWN_ZONES) & ~F.col(ROUTE[1]).isin(*UNKNOWN_ZONES))
-    starts = once.groupBy(*ROUTE, F.col("pickup_datetime").alias("start")).agg(F.count(F.lit(1)).alias("trips")).withColumn("end", F.col("start"))
-    days = [*ROUTE, "day"]
-    chains = (_chained(starts.withColumn("day", F.to_date("start")), days, minutes).groupBy(*days, "chain")
+    days, start = [*ROUTE, "day"], F.col("pickup_datetime")
+    known = (trips.where(~F.col(ROUTE[0]).isin(*UNKNOWN_ZONES) & ~F.col(ROUTE[1]).isin(*UNKNOWN_ZONES))
+             .select(*ONE_TRIP, F.to_date(start).alias("day")))
+    # Sorted once, repeats of a trip follow each other. So no task holds a table of all its trips to find them.
+    others = [c for c in ONE_TRIP if c not in ROUTE]
+    order = Window.partitionBy(*days).orderBy("pickup_datetime", *[c for c in others if c != "pickup_datetime"])
+    before = known.withColumn("before", F.lag(F.struct(*others)).over(order))
+    apart = F.coalesce(start > F.col("before.pickup_datetime") + F.expr(f"INTERVAL {int(minutes)} MINUTES"), F.col("before").isNull())
+    chains = (before.select(*others, *days, apart.cast("int").alias("new"), (~F.struct(*others).eqNullSafe(F.col("before"))).cast("long").alias("trips"))
+              .withColumn("chain", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .select(*days, "chain", "trips", start.alias("start"), start.alias("end")).groupBy(*days, "chain")
               .agg(F.sum("trips").alias("trips"), F.min("start").alias("start"), F.max("end").alias("end"))
               .withColumn("last", F.max("chain").over(Window.partitionBy(*days))))
     at_midnight = (F.col("chain") == 1) | (F.col("chain") == F.col("last"))
