@@ -42,19 +42,20 @@ def gram_counts(text: str | None) -> np.ndarray:
     tail = np.zeros(LONGEST_GRAM - 1, np.uint32)
     for at in range(0, len(text or ""), CHARS_AT_ONCE):
         codes = np.frombuffer(text[at:at + CHARS_AT_ONCE].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = np.where(_letters()[codes], codes, np.uint32(0))
-        codes = codes[(codes != 0) | (np.r_[tail[-1:], codes[:-1]] != 0)]  # any run of other characters is one gap
+        letter = _letters()[codes]
+        codes = (codes * letter)[letter | np.r_[tail[-1] != 0, letter[:-1]]]  # any run of other characters is one gap
         if not len(codes):
             continue
         lettered |= bool(codes.any())
         joined = np.concatenate([tail, codes])
         tail = joined[-len(tail):]
         single = gram = joined * np.uint32(0x9E3779B1)
-        for size in range(1, LONGEST_GRAM + 1):
-            if size > 1:
-                gram = gram[:-1] * np.uint32(0x01000193) + single[size - 1:]
-            counts += np.bincount((gram[-len(codes):] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - FEATURE_BITS),
-                                  minlength=FEATURES)
+        grams = [single[-len(codes):]]
+        for size in range(2, LONGEST_GRAM + 1):
+            gram = gram[:-1] * np.uint32(0x01000193) + single[size - 1:]
+            grams.append(gram[-len(codes):])
+        hashed = np.concatenate(grams) * np.uint32(0x85EBCA6B)
+        counts += np.bincount(hashed >> np.uint32(32 - FEATURE_BITS), minlength=FEATURES)
     return counts if lettered else np.zeros(FEATURES, np.int64)
 
 

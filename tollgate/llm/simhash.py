@@ -18,6 +18,7 @@ near copies from growing into all their pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -50,12 +51,10 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     total, ones = len(words) - width + 1, np.zeros(64, np.int64)
     for at in range(0, total, WORDS_AT_ONCE):
         part = words[at:at + WORDS_AT_ONCE + width - 1]
-        joined = b" ".join(part)
-        lengths = np.fromiter(map(len, part), np.int64, len(part))
-        ends = np.cumsum(lengths + 1) - 1
-        spans = zip((ends - lengths).tolist(), ends[width - 1:].tolist(), strict=False)
-        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans], "<u8")
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        shingles = map(b" ".join, zip(*[part[k:] for k in range(width)], strict=False))
+        digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED)))  # the highest byte of each comes first
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).astype(np.float32)
+        ones += (np.ones(len(bits), np.float32) @ bits)[::-1].astype(np.int64)  # exact: fewer than 2^24 shingles at once
     return int(np.packbits(2 * ones > total, bitorder="little").view("<i8")[0])
 
 
